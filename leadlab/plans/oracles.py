@@ -1,0 +1,15 @@
+"""DuckDB statements that state the result of a job, used to test it.
+
+Each ``.sql`` file in ``sql/`` is named after the job it checks and reads
+views named after the source tables.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def oracle_queries() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
