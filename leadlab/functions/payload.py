@@ -94,4 +94,4 @@ def without_ids(steps: Column, ids) -> Column:
 def value_of(steps: Column, field_id: str) -> Column:
     """Value of one field id in step1; null when absent or JSON null."""
     hit = F.filter(steps, lambda x: x["id"] == F.lit(field_id))
-    return F.element_at(hit, 1)["value"]
+    return F.get(hit, 0)["value"]

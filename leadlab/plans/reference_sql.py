@@ -546,6 +546,49 @@ SELECT VisitorId, count(*) AS leads,
 FROM clean WHERE VisitorId IS NOT NULL GROUP BY VisitorId HAVING count(*) >= 2
 """
 
+APPROX_TOP_CAMPAIGNS_SQL = f"""
+WITH {LEADS_CTE}
+SELECT utm_campaign_8, count(*)::DOUBLE AS leads FROM leads
+WHERE utm_campaign_8 IS NOT NULL AND utm_campaign_8 NOT IN ({_JUNK})
+GROUP BY utm_campaign_8 ORDER BY count(*) DESC, utm_campaign_8 ASC LIMIT 10
+"""
+
+RUN_SQL_FILE_SQL = EXTRACT_FORM_LEADS_SQL
+
+SNAPSHOT_AUDIT_TABLE_SQL = "SELECT *, CAST(date_trunc('month', createDate) AS DATE) AS month FROM process_audit"
+
+LEAD_UPSERT_BY_SUBMISSION_SQL = f"""
+WITH {LEADS_CTE}
+SELECT audit_id, state_id, storageId, createDate, modifiedDate, utm_campaign_8, fields, VisitorId FROM (
+  SELECT *, row_number() OVER (PARTITION BY storageId ORDER BY modifiedDate DESC, audit_id DESC) AS _r
+  FROM leads WHERE storageId IS NOT NULL)
+WHERE _r = 1
+"""
+
+INCREMENTAL_AUDIT_EXTRACT_SQL = f"""
+WITH {extract_cte()}
+SELECT audit_id, state_id, field2, storageId, createDate, modifiedDate FROM extract
+"""
+
+STREAM_LEAD_INGEST_SQL = f"""
+WITH {LEADS_CTE}
+SELECT audit_id, state_id, storageId, createDate, utm_campaign_8, fields FROM leads
+"""
+
+STREAM_CAMPAIGN_DAILY_COUNTS_SQL = f"""
+WITH {LEADS_CTE}
+SELECT CAST(createDate AS DATE) AS day, utm_campaign_8, count(*) AS leads FROM leads
+WHERE utm_campaign_8 IS NOT NULL AND utm_campaign_8 NOT IN ({_JUNK})
+GROUP BY 1, 2
+"""
+
+PATCH_LEADS_SQL = f"""
+WITH {LEADS_CTE}
+SELECT audit_id, CASE WHEN audit_id % 7 = 0 AND utm_campaign_8 IS NOT NULL THEN upper(utm_campaign_8)
+                      ELSE utm_campaign_8 END AS utm_campaign_8
+FROM leads
+"""
+
 
 def statements() -> dict[str, str]:
     """Every reference statement, keyed by the name of the job it checks."""
