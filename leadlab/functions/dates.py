@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: yyyy-MM-dd HH:mm and yyyy-MM-dd HH:mm:ss.
-_MINUTES = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
-_SECONDS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_MINUTES = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z"
+_SECONDS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def ts(text: str) -> Column:

@@ -69,10 +69,16 @@ def decode_envelope(df: DataFrame, col: str = "data1", prefix: str = "_p") -> Da
     )
     out = out.withColumn("payload_error", reason)
     ok = F.col("payload_error").isNull()
-    return out.withColumns({
-        "form_storage_id": F.when(ok, F.col(fsid)),
-        "step1": F.when(ok, steps),
-    }).drop(fsid, content, ctype, etype, inner)
+    decoded = F.struct(
+        F.col("payload_error"),
+        F.when(ok, F.col(fsid)).alias("form_storage_id"),
+        F.when(ok, steps).alias("step1"),
+    )
+    # The decoded fields leave through a one-element inline (a Generate node).
+    # Catalyst would otherwise copy the parse expressions into any later
+    # filter on them and push that filter into the scan, parsing every
+    # payload many times over.
+    return out.select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.array(decoded)))
 
 
 def valid_payloads(df: DataFrame, col: str = "data1") -> DataFrame:

@@ -51,7 +51,7 @@ def contains_any_literal(c: Column, needles, ignore_case: bool = True) -> Column
 EMAIL_LIKE = r"(?i)[a-z0-9._%+\-]+@[a-z0-9._%+\-]+\.[a-z]{2,}"
 
 # A phone-like value: only digits, spaces, '+', '-', '(' and ')'.
-PHONE_CHARS = r"^[0-9 +\-()]+$"
+PHONE_CHARS = r"^[0-9 +\-()]+\z"
 
 
 def email_like(c: Column) -> Column:

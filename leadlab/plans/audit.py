@@ -210,15 +210,15 @@ def repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_error_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the audit rows whose payload cannot be decoded, with the reason, and return them."""
     out = out_dir or scratch_path(spark, "payload_quarantine")
-    payload_errors(read_audit(spark, data_dir)).write.mode("overwrite").parquet(out)
+    payload_errors(read_audit(spark, data_dir, spread_out=True)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def form_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form field id per form, with how often it is carried, filled and how varied it is."""
-    return field_inventory(read_audit(spark, data_dir))
+    return field_inventory(read_audit(spark, data_dir, spread_out=True))
 
 
 def pii_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form fields holding e-mail-like or phone-like values, and whether the deny-list removes them."""
-    return pii_scan(read_audit(spark, data_dir))
+    return pii_scan(read_audit(spark, data_dir, spread_out=True))

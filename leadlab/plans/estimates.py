@@ -75,7 +75,7 @@ def approx_top_campaigns(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 def approx_form_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of each lead-form field, to spot free text and personal data."""
-    return field_cardinality_estimate(read_audit(spark, data_dir))
+    return field_cardinality_estimate(read_audit(spark, data_dir, spread_out=True))
 
 
 def cohort_rate_fit(spark: SparkSession, data_dir: str, seed: int = config.DEFAULT_SEED) -> DataFrame:

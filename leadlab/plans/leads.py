@@ -14,19 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlab import config
-from leadlab.functions.payload import decode_envelope, fields_map, without_ids
+from leadlab.functions.payload import decode_envelope, fields_map, value_of, without_ids
 from leadlab.functions.random import uniform
 from leadlab.functions.text import is_in
 from leadlab.operators.packing import pack_fields
-from leadlab.operators.privacy import pseudonymize
+from leadlab.operators.privacy import pseudonymized
 from leadlab.operators.relational import blackout, split_at, update_from
 from leadlab.operators.sampling import inject_blanks, inject_suffix, inject_value, sample_predicate
 from leadlab.plans.audit import extract_leads
-from leadlab.session import scratch_path
+from leadlab.session import persisted, scratch_path
 from leadlab.sources.tables import read_audit, read_state
 
 LEAD_COLUMNS = ("audit_id", "state_id", "storageId", "createDate", "modifiedDate",
                 "utm_campaign_8", "fields", "VisitorId")
+LEAD_SCHEMA = ("audit_id bigint, state_id bigint, storageId bigint, createDate timestamp_ntz, "
+               "modifiedDate timestamp_ntz, utm_campaign_8 string, fields map<string,string>, VisitorId bigint")
 
 
 # ---------------------------------------------------------------------------
@@ -42,37 +44,45 @@ def decoded_extract(audit: DataFrame, state: DataFrame, form_id: str = config.LE
 
 def clean_submissions(decoded: DataFrame, deny: Sequence[str] = config.FORM_DENY,
                       campaign_field: str = config.CAMPAIGN_FIELD,
-                      email_field: str = config.EMAIL_FIELD) -> DataFrame:
+                      email_field: str = config.EMAIL_FIELD, keep_invalid: bool = False) -> DataFrame:
     """Valid decoded rows as leads: campaign id and e-mail pulled out, denied fields removed.
 
     The e-mail address is kept in the ``_email`` column only until the
-    visitor code replaces it.
+    visitor code replaces it. With ``keep_invalid`` the invalid rows stay,
+    with their ``payload_error`` and null fields.
     """
-    valid = decoded.where(F.col("payload_error").isNull())
-    m = fields_map(F.col("step1"))
-    kept = fields_map(without_ids(F.col("step1"), list(deny) + [campaign_field]))
-    return valid.select(
-        "audit_id", "state_id", "storageId", "createDate", "modifiedDate",
-        m[campaign_field].alias("utm_campaign_8"),
+    rows = decoded if keep_invalid else decoded.where(F.col("payload_error").isNull())
+    steps = F.col("step1")
+    kept = fields_map(without_ids(steps, list(deny) + [campaign_field]))
+    cols = ["audit_id", "state_id", "storageId", "createDate", "modifiedDate"]
+    return rows.select(
+        *cols, *(["payload_error"] if keep_invalid else []),
+        value_of(steps, campaign_field).alias("utm_campaign_8"),
         kept.alias("fields"),
-        m[email_field].alias("_email"),
+        value_of(steps, email_field).alias("_email"),
     )
 
 
-def lead_table(audit: DataFrame, state: DataFrame, form_id: str = config.LEAD_FORM_ID,
-               since: str = config.STATE_SINCE, deny: Sequence[str] = config.FORM_DENY) -> tuple[DataFrame, DataFrame]:
-    """The pseudonymized lead table and the quarantine of undecodable extract rows.
+def write_lead_table(audit: DataFrame, state: DataFrame, out_dir: str, form_id: str = config.LEAD_FORM_ID,
+                     since: str = config.STATE_SINCE, deny: Sequence[str] = config.FORM_DENY) -> None:
+    """Write the pseudonymized lead table to ``out_dir/leads`` and the
+    undecodable extract rows to ``out_dir/quarantine``.
 
-    Returns ``(leads, quarantine)``. Leads have ``LEAD_COLUMNS``; the
-    quarantine has ``audit_id`` and ``reason``. ``VisitorId`` is the
-    address's dense rank among the distinct addresses of the leads (exact
-    text, code-point order), or -1 for a lead without one.
+    Leads have ``LEAD_COLUMNS``; the quarantine has ``audit_id`` and
+    ``reason``. ``VisitorId`` is the address's dense rank among the distinct
+    addresses of the leads (exact text, code-point order), or -1 for a lead
+    without one. The decoded rows are cached for the three passes that need
+    them (quarantine, distinct addresses, join back), so each payload is
+    parsed once; neither output holds a denied field or an address.
     """
     decoded = decoded_extract(audit, state, form_id, since)
-    quarantine = decoded.where(F.col("payload_error").isNotNull()).select(
-        "audit_id", F.col("payload_error").alias("reason"))
-    leads = pseudonymize(clean_submissions(decoded, deny), "_email", "VisitorId")
-    return leads.select(*LEAD_COLUMNS), quarantine
+    compact = clean_submissions(decoded, deny, keep_invalid=True)
+    with persisted(compact) as rows:
+        rows.where(F.col("payload_error").isNotNull()).select(
+            "audit_id", F.col("payload_error").alias("reason")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        valid = rows.where(F.col("payload_error").isNull()).drop("payload_error")
+        with pseudonymized(valid, "_email", "VisitorId") as leads:
+            leads.select(*LEAD_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/leads")
 
 
 def campaign_rollup_of(leads: DataFrame, cutoff: str = config.COHORT_CUTOFF,
@@ -133,18 +143,6 @@ def pack(leads: DataFrame) -> DataFrame:
 # Jobs: (spark, data_dir) -> DataFrame
 # ---------------------------------------------------------------------------
 
-def leads_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lead table of the tables in ``data_dir``, not written anywhere."""
-    return lead_table(read_audit(spark, data_dir), read_state(spark, data_dir))[0]
-
-
-def written_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lead table written below the shared folder and read back, to scan it several times."""
-    path = scratch_path(spark, "leads")
-    leads_of(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def build_lead_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the pseudonymized lead table and its quarantine; return the lead table.
 
@@ -153,10 +151,15 @@ def build_lead_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     neither holds a denied field or an address.
     """
     out = out_dir or scratch_path(spark, "lead_table")
-    leads, quarantine = lead_table(read_audit(spark, data_dir), read_state(spark, data_dir))
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    leads.write.mode("overwrite").parquet(f"{out}/leads")
-    return spark.read.parquet(f"{out}/leads")
+    write_lead_table(read_audit(spark, data_dir, spread_out=True), read_state(spark, data_dir), out)
+    return spark.read.schema(LEAD_SCHEMA).parquet(f"{out}/leads")
+
+
+def leads_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lead table of the tables in ``data_dir``, built once into the shared
+    folder and read from there, so that later steps never decode again."""
+    return build_lead_table(spark, data_dir)
+
 
 
 def pseudonymize_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +215,7 @@ def blackout_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrupt_leads(spark: SparkSession, data_dir: str, seed: int = config.DEFAULT_SEED) -> DataFrame:
     """The lead table after the blackout and the three seeded defects."""
-    return corrupt(written_leads(spark, data_dir), seed).select(*LEAD_COLUMNS)
+    return corrupt(leads_of(spark, data_dir), seed).select(*LEAD_COLUMNS)
 
 
 def pack_lead_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,21 +226,21 @@ def pack_lead_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_leads_exact(spark: SparkSession, data_dir: str, n: int = config.SUFFIX_ROWS,
                        seed: int = config.DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, leads) distinct leads, chosen repeatably by seeded hash."""
-    leads = written_leads(spark, data_dir).select("audit_id")
+    leads = leads_of(spark, data_dir).select("audit_id")
     return leads.where(sample_predicate(leads, n, "audit_id", seed, "sample"))
 
 
 def inject_visitor_sentinel(spark: SparkSession, data_dir: str, n: int = config.SENTINEL_ROWS,
                             seed: int = config.DEFAULT_SEED) -> DataFrame:
     """Every lead, with the visitor code set to 0 in min(n, leads) sampled leads."""
-    leads = written_leads(spark, data_dir).select("audit_id", "VisitorId")
+    leads = leads_of(spark, data_dir).select("audit_id", "VisitorId")
     return inject_value(leads, "VisitorId", config.SENTINEL_VISITOR, n, "audit_id", seed, "sentinel", "hit")
 
 
 def inject_campaign_suffix(spark: SparkSession, data_dir: str, n: int = config.SUFFIX_ROWS,
                            suffix: str = config.SUFFIX, seed: int = config.DEFAULT_SEED) -> DataFrame:
     """Every lead, with ``suffix`` appended to the campaign id of min(n, eligible) sampled non-junk leads."""
-    leads = written_leads(spark, data_dir).select("audit_id", "utm_campaign_8")
+    leads = leads_of(spark, data_dir).select("audit_id", "utm_campaign_8")
     eligible = ~is_in(F.col("utm_campaign_8"), config.JUNK_CAMPAIGNS)
     return inject_suffix(leads, "utm_campaign_8", suffix, n, eligible, "audit_id", seed, "suffix", "hit")
 
@@ -245,20 +248,20 @@ def inject_campaign_suffix(spark: SparkSession, data_dir: str, n: int = config.S
 def inject_blank_dates(spark: SparkSession, data_dir: str, n: int = config.BLANK_DATE_ROWS,
                        seed: int = config.DEFAULT_SEED) -> DataFrame:
     """Every lead, with both dates null in min(n, leads) sampled leads."""
-    leads = written_leads(spark, data_dir).select("audit_id", "createDate", "modifiedDate")
+    leads = leads_of(spark, data_dir).select("audit_id", "createDate", "modifiedDate")
     return inject_blanks(leads, ["createDate", "modifiedDate"], n, "audit_id", seed, "blank_dates", "hit")
 
 
 def drop_denied_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload's fields without the 13 personal or redundant ones."""
-    d = decode_envelope(read_audit(spark, data_dir).select("audit_id", "data1"))
+    d = decode_envelope(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1"))
     return d.where(F.col("payload_error").isNull()).select(
         "audit_id", fields_map(without_ids(F.col("step1"), config.FORM_DENY)).alias("fields"))
 
 
 def unpack_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload as a field map, with its sorted field ids and submission id."""
-    d = decode_envelope(read_audit(spark, data_dir).select("audit_id", "data1"))
+    d = decode_envelope(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1"))
     d = d.where(F.col("payload_error").isNull()).select(
         "audit_id", F.col("form_storage_id").alias("storageId"), fields_map(F.col("step1")).alias("fields"))
     return d.withColumn("field_ids", F.array_sort(F.map_keys("fields")))
@@ -266,7 +269,7 @@ def unpack_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_payload_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every audit row's payload decoded into submission id and field pairs, with validity."""
-    d = decode_envelope(read_audit(spark, data_dir).select("audit_id", "data1"))
+    d = decode_envelope(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1"))
     return d.select("audit_id", "form_storage_id", "step1", F.col("payload_error").isNull().alias("valid"))
 
 
@@ -276,7 +279,7 @@ def join_back_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     k audit rows sharing a submission id give k x k rows: this reproduces
     the multiplication a naive join-back causes, for inspection.
     """
-    decoded = decoded_extract(read_audit(spark, data_dir), read_state(spark, data_dir))
+    decoded = decoded_extract(read_audit(spark, data_dir, spread_out=True), read_state(spark, data_dir))
     left = decoded.select("audit_id", "storageId")
     right = decoded.where(F.col("payload_error").isNull()).select(
         F.col("audit_id").alias("payload_audit_id"), F.col("form_storage_id").alias("_key"),
@@ -290,7 +293,7 @@ def union_form_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     from leadlab.functions.payload import value_of
     from leadlab.operators.relational import union_by_name
 
-    audit, state = read_audit(spark, data_dir), read_state(spark, data_dir)
+    audit, state = read_audit(spark, data_dir, spread_out=True), read_state(spark, data_dir)
 
     def form(form_id: str, field: str) -> DataFrame:
         d = decoded_extract(audit, state, form_id)

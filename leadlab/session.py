@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,3 +33,17 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared folder for one job run."""
     return f"{shared_dir(spark)}/leadlab/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    """Keep ``df`` cached while the block runs, so several actions compute it once.
+
+    A lost executor's blocks are recomputed from the lineage, which gives the
+    same rows; the cache is released when the block ends.
+    """
+    cached = df.persist(level)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()

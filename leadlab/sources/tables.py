@@ -45,13 +45,33 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the four source tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than cores over all cores.
 
+    A small table stored as one Parquet row group is a single task however
+    many cores there are, and JSON decoding after it would run on one core.
+    Such a scan is round-robined over the cores; Catalyst still pushes
+    filters and column pruning below the exchange. A table with at least as
+    many partitions as cores, as any large table has, is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
-def read_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "process_audit")
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+    """Read one of the four source tables with its declared schema.
+
+    ``spread_out`` spreads a scan of few partitions over all cores; jobs that
+    decode every payload ask for it.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if spread_out else df
+
+
+def read_audit(spark: SparkSession, data_dir: str, spread_out: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "process_audit", spread_out)
 
 
 def read_state(spark: SparkSession, data_dir: str) -> DataFrame:
