@@ -60,4 +60,7 @@ def expand_packed(df: DataFrame, col: str, text_fields: Sequence[str], number_fi
     out += [F.when(~bad, F.col("_packed").getField(f)).try_cast("bigint").alias(o) for f, o in number_fields.items()]
     if bad_col:
         out.append(bad.alias(bad_col))
-    return parsed.select(*cols, *out)
+    # The expanded columns leave through a one-element inline (a Generate
+    # node), so a later filter on them cannot be pushed into the scan with a
+    # copy of the JSON parse for every reference.
+    return parsed.select(*cols, F.inline(F.array(F.struct(*out))))

@@ -97,11 +97,12 @@ def orphans(audit: DataFrame, state: DataFrame) -> DataFrame:
 def repeated(audit: DataFrame) -> DataFrame:
     """Submissions (``storageId``) recorded by two or more audit rows.
 
-    Distinct payloads are counted by a 128-bit hash pair of the text rather
-    than the text itself, so the aggregation state stays small even when one
-    submission has thousands of long payloads.
+    Distinct payloads are counted by their SHA-256 digest rather than the
+    text itself, so the distinct step shuffles 32 bytes per row instead of
+    payloads of up to tens of kilobytes; two different texts never share a
+    digest in practice.
     """
-    h = F.struct(F.xxhash64("data1").alias("a"), F.hash("data1").alias("b"), F.length("data1").alias("n"))
+    h = F.sha2(F.col("data1"), 256)
     return (audit.where(F.col("storageId").isNotNull())
             .groupBy("storageId")
             .agg(F.count(F.lit(1)).alias("audit_rows"),
