@@ -101,3 +101,33 @@ def value_of(steps: Column, field_id: str) -> Column:
     """Value of one field id in step1; null when absent or JSON null."""
     hit = F.filter(steps, lambda x: x["id"] == F.lit(field_id))
     return F.get(hit, 0)["value"]
+
+
+def field_ids(df: DataFrame, steps: str = "step1", limit: int = 1000) -> list[str]:
+    """The distinct field ids of all submissions, in code-point order.
+
+    The list becomes columns, so it is refused rather than cut when there are
+    more than ``limit`` ids: a column per id would then be the wrong shape.
+    """
+    ids = (df.select(F.explode(F.col(steps)["id"]).alias("id")).where(F.col("id").isNotNull())
+           .distinct().orderBy("id").limit(limit + 1).collect())
+    if len(ids) > limit:
+        raise ValueError(f"more than {limit} distinct field ids; pass the fields to unpack")
+    return [r.id for r in ids]
+
+
+def unpack_fields(df: DataFrame, steps: str = "step1", fields: list[str] | None = None,
+                  drop: bool = True) -> DataFrame:
+    """One text column per field id (null when a submission lacks it).
+
+    ``fields`` doubles as an allow-list; without it the ids are discovered
+    over all submissions. Ids that differ only in case would clash as Spark
+    column names and are refused.
+    """
+    names = fields if fields is not None else field_ids(df, steps)
+    lowered = [n.lower() for n in names]
+    if len(set(lowered)) < len(lowered):
+        raise ValueError("field ids differ only in case")
+    m = fields_map(F.col(steps))
+    out = df.select("*", *[m[n].alias(n) for n in names])
+    return out.drop(steps) if drop else out

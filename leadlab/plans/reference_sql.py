@@ -589,6 +589,30 @@ SELECT audit_id, CASE WHEN audit_id % 7 = 0 AND utm_campaign_8 IS NOT NULL THEN
 FROM leads
 """
 
+LEAD_SOURCE_MIX_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT CAST(date_trunc('month', createDate) AS DATE) AS month, utm_source_9, utm_medium_10,
+       count(*) AS leads, count(DISTINCT VisitorId) AS visitors
+FROM clean GROUP BY 1, 2, 3
+"""
+
+CAMPAIGN_COST_BY_START_MONTH_SQL = f"""
+WITH {CLEAN_CTE}, {SPEND_CTE}
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS start_month, count(*) AS campaigns,
+       sum(amount_spent) AS amount_spent,
+       coalesce(sum(leads) FILTER (WHERE amount_spent IS NOT NULL), 0)::BIGINT AS leads,
+       CASE WHEN coalesce(sum(leads) FILTER (WHERE amount_spent IS NOT NULL), 0) > 0
+            THEN sum(amount_spent) / sum(leads) FILTER (WHERE amount_spent IS NOT NULL) END AS cost_per_lead
+FROM per_campaign GROUP BY 1
+"""
+
+CONFLICTING_LEAD_RECORDS_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT audit_id, count(*) AS versions, count(DISTINCT utm_campaign_8) AS campaigns,
+       count(DISTINCT VisitorId) AS visitors
+FROM clean GROUP BY audit_id HAVING count(*) >= 2
+"""
+
 
 def statements() -> dict[str, str]:
     """Every reference statement, keyed by the name of the job it checks."""

@@ -154,3 +154,48 @@ def campaign_daily_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_repeat_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors who submitted several leads."""
     return repeat_visitors(clean_sales_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Further reports for the analysis
+# ---------------------------------------------------------------------------
+
+def source_mix(clean: DataFrame) -> DataFrame:
+    """Leads and distinct visitors per month, traffic source and medium."""
+    return clean.groupBy(
+        F.trunc(F.col("createDate"), "month").alias("month"), "utm_source_9", "utm_medium_10",
+    ).agg(F.count(F.lit(1)).alias("leads"), F.count_distinct("VisitorId").alias("visitors"))
+
+
+def cost_by_start_month(per_campaign: DataFrame) -> DataFrame:
+    """Campaigns grouped by the month they started: spend, leads and cost per lead (ratio of sums)."""
+    agg = per_campaign.groupBy(F.trunc(F.col("start_date"), "month").alias("start_month")).agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        F.sum("amount_spent").alias("amount_spent"),
+        F.coalesce(F.sum(F.when(F.col("amount_spent").isNotNull(), F.col("leads"))), F.lit(0)).alias("leads"),
+    )
+    return agg.withColumn("cost_per_lead", F.when(F.col("leads") > 0, F.col("amount_spent") / F.col("leads")))
+
+
+def conflicting_records(clean: DataFrame) -> DataFrame:
+    """Lead ids that still have several different rows after cleaning."""
+    return (clean.groupBy("audit_id")
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.count_distinct("utm_campaign_8").alias("campaigns"),
+                 F.count_distinct("VisitorId").alias("visitors"))
+            .where(F.col("versions") >= 2))
+
+
+def lead_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean leads by month, traffic source and medium, to compare channels."""
+    return source_mix(clean_sales_of(spark, data_dir))
+
+
+def campaign_cost_by_start_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per lead of campaigns grouped by start month, to see how cost-effectiveness moved over the year."""
+    return cost_by_start_month(campaign_cost_effectiveness(spark, data_dir))
+
+
+def conflicting_lead_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered leads whose id carries different contents, which deduplication cannot resolve."""
+    return conflicting_records(clean_sales_of(spark, data_dir))

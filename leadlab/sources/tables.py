@@ -7,6 +7,7 @@ files, and a file whose columns drift fails loudly instead of changing types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PROCESS_AUDIT_SCHEMA = (
     "audit_id bigint, uuid_ string, companyId bigint, userId bigint, userName string, "
@@ -45,19 +46,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a scan with fewer partitions than cores over all cores.
 
     A small table stored as one Parquet row group is a single task however
     many cores there are, and JSON decoding after it would run on one core.
-    Such a scan is round-robined over the cores; Catalyst still pushes
-    filters and column pruning below the exchange. A table with at least as
-    many partitions as cores, as any large table has, is left alone.
+    Such a scan is hash-partitioned over the cores by ``key`` (by default its
+    first column, the table's unique id), which spreads evenly and, unlike a
+    round-robin, needs no sort to stay repeatable on retry. Catalyst still
+    pushes filters and column pruning below the exchange. A table with at
+    least as many partitions as cores, as any large table has, is left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, F.col(key or df.columns[0]))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = False) -> DataFrame:

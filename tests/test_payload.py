@@ -77,3 +77,14 @@ def test_filter_after_decode_parses_once(spark):
     df = spark.createDataFrame([(1, envelope("1", content([])))], "audit_id long, data1 string")
     plan = decode_envelope(df).where("payload_error is null")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_unpack_fields_discovers_columns(spark):
+    from leadlab.functions.payload import unpack_fields
+
+    rows = [(1, envelope("1", content([("b", "x"), ("a", "y")]))), (2, envelope("2", content([("c", "z")])))]
+    d = decode_envelope(spark.createDataFrame(rows, "audit_id long, data1 string"))
+    out = unpack_fields(d.select("audit_id", "step1"))
+    assert out.columns == ["audit_id", "a", "b", "c"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "y", "x", None), (2, None, None, "z")]
+    assert unpack_fields(d.select("audit_id", "step1"), fields=["c"]).columns == ["audit_id", "c"]
