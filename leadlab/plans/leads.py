@@ -20,7 +20,9 @@ from leadlab.functions.text import is_in
 from leadlab.operators.packing import pack_fields
 from leadlab.operators.privacy import pseudonymized
 from leadlab.operators.relational import blackout, split_at, update_from
-from leadlab.operators.sampling import inject_blanks, inject_suffix, inject_value, sample_predicate
+from leadlab.operators.sampling import (
+    inject_blanks, inject_suffix, inject_value, sample_predicate, sample_predicates,
+)
 from leadlab.plans.audit import extract_leads
 from leadlab.session import persisted, scratch_path
 from leadlab.sources.tables import read_audit, read_state
@@ -123,13 +125,22 @@ def corrupt(leads: DataFrame, seed: int = config.DEFAULT_SEED,
     table or checkpoint): the samples count and scan it.
     """
     kept = blackout(leads, "createDate", *blackout_range)
-    out = inject_value(kept, "VisitorId", sentinel, sentinel_rows, "audit_id", seed, "sentinel",
-                       "sentinel_hit" if hits else None)
     eligible = ~is_in(F.col("utm_campaign_8"), junk)
-    out = inject_suffix(out, "utm_campaign_8", suffix, suffix_rows, eligible, "audit_id", seed, "suffix",
-                        "suffix_hit" if hits else None)
-    return inject_blanks(out, ["createDate", "modifiedDate"], blank_rows, "audit_id", seed, "blank_dates",
-                         "blank_hit" if hits else None)
+    hit = sample_predicates(kept, "audit_id", seed, {
+        "sentinel": (sentinel_rows, "sentinel", None),
+        "suffix": (suffix_rows, "suffix", eligible),
+        "blank": (blank_rows, "blank_dates", None),
+    })
+    c = F.col
+    out = kept.withColumns({
+        "VisitorId": F.when(hit["sentinel"], F.lit(sentinel).cast("bigint")).otherwise(c("VisitorId")),
+        "utm_campaign_8": F.when(hit["suffix"], F.concat(c("utm_campaign_8"), F.lit(suffix))).otherwise(c("utm_campaign_8")),
+        "createDate": F.when(~hit["blank"], c("createDate")),
+        "modifiedDate": F.when(~hit["blank"], c("modifiedDate")),
+    })
+    if hits:
+        out = out.withColumns({"sentinel_hit": hit["sentinel"], "suffix_hit": hit["suffix"], "blank_hit": hit["blank"]})
+    return out
 
 
 def pack(leads: DataFrame) -> DataFrame:
