@@ -66,7 +66,8 @@ def clean_submissions(decoded: DataFrame, deny: Sequence[str] = config.FORM_DENY
 
 
 def write_lead_table(audit: DataFrame, state: DataFrame, out_dir: str, form_id: str = config.LEAD_FORM_ID,
-                     since: str = config.STATE_SINCE, deny: Sequence[str] = config.FORM_DENY) -> None:
+                     since: str = config.STATE_SINCE, deny: Sequence[str] = config.FORM_DENY,
+                     quarantine: bool = True) -> None:
     """Write the pseudonymized lead table to ``out_dir/leads`` and the
     undecodable extract rows to ``out_dir/quarantine``.
 
@@ -75,13 +76,16 @@ def write_lead_table(audit: DataFrame, state: DataFrame, out_dir: str, form_id:
     addresses of the leads (exact text, code-point order), or -1 for a lead
     without one. The decoded rows are cached for the three passes that need
     them (quarantine, distinct addresses, join back), so each payload is
-    parsed once; neither output holds a denied field or an address.
+    parsed once; neither output holds a denied field or an address. Without
+    ``quarantine`` only the lead table is written.
     """
     decoded = decoded_extract(audit, state, form_id, since)
     compact = clean_submissions(decoded, deny, keep_invalid=True)
     with persisted(compact) as rows:
-        rows.where(F.col("payload_error").isNotNull()).select(
-            "audit_id", F.col("payload_error").alias("reason")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        if quarantine:
+            rows.where(F.col("payload_error").isNotNull()).select(
+                "audit_id", F.col("payload_error").alias("reason")).write.mode("overwrite").parquet(
+                f"{out_dir}/quarantine")
         valid = rows.where(F.col("payload_error").isNull()).drop("payload_error")
         with pseudonymized(valid, "_email", "VisitorId") as leads:
             leads.select(*LEAD_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/leads")
@@ -154,7 +158,8 @@ def pack(leads: DataFrame) -> DataFrame:
 # Jobs: (spark, data_dir) -> DataFrame
 # ---------------------------------------------------------------------------
 
-def build_lead_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_lead_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     quarantine: bool = True) -> DataFrame:
     """Write the pseudonymized lead table and its quarantine; return the lead table.
 
     ``out_dir`` receives ``leads/`` and ``quarantine/``; by default a new
@@ -162,14 +167,15 @@ def build_lead_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     neither holds a denied field or an address.
     """
     out = out_dir or scratch_path(spark, "lead_table")
-    write_lead_table(read_audit(spark, data_dir, spread_out=True), read_state(spark, data_dir), out)
+    write_lead_table(read_audit(spark, data_dir, spread_out=True), read_state(spark, data_dir), out,
+                     quarantine=quarantine)
     return spark.read.schema(LEAD_SCHEMA).parquet(f"{out}/leads")
 
 
 def leads_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lead table of the tables in ``data_dir``, built once into the shared
     folder and read from there, so that later steps never decode again."""
-    return build_lead_table(spark, data_dir)
+    return build_lead_table(spark, data_dir, quarantine=False)
 
 
 
