@@ -615,6 +615,6 @@ FROM clean GROUP BY audit_id HAVING count(*) >= 2
 
 
 def statements() -> dict[str, str]:
-    """Every reference statement, keyed by the name of the job it checks."""
+    """Every statement, keyed by the name of the job it checks."""
     return {name[:-4].lower(): sql for name, sql in globals().items()
             if name.endswith("_SQL") and isinstance(sql, str)}
