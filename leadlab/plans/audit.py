@@ -129,12 +129,16 @@ def field_pairs(audit: DataFrame, keep: Sequence[str] = ("audit_id", "field2"))
 
 
 def field_inventory(audit: DataFrame) -> DataFrame:
-    """Per form and field id: submissions carrying it, non-empty ones, distinct values."""
+    """Per form and field id: submissions carrying it, non-empty ones, distinct values.
+
+    Distinct values are counted by SHA-256 digest, so free-text answers of
+    many kilobytes are not shuffled whole for the distinct step.
+    """
     pairs = field_pairs(audit, ("field2",))
     return pairs.groupBy("field2", "field_id").agg(
         F.count(F.lit(1)).alias("submissions"),
         F.count_if(F.col("value").isNotNull() & (F.col("value") != "")).alias("non_empty"),
-        F.count_distinct("value").alias("distinct_values"),
+        F.count_distinct(F.sha2(F.col("value"), 256)).alias("distinct_values"),
     )
 
 

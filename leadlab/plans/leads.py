@@ -17,6 +17,7 @@ from leadlab import config
 from leadlab.functions.payload import decode_envelope, fields_map, value_of, without_ids
 from leadlab.functions.random import uniform
 from leadlab.functions.text import is_in
+from leadlab.operators.aggregates import count_by, first_seen
 from leadlab.operators.packing import pack_fields
 from leadlab.operators.privacy import pseudonymized
 from leadlab.operators.relational import blackout, split_at, update_from
@@ -200,16 +201,12 @@ def campaign_spending(spark: SparkSession, data_dir: str, seed: int = config.DEF
 
 def campaign_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest lead time of every non-null campaign id value, junk labels included."""
-    leads = leads_of(spark, data_dir)
-    return leads.where(F.col("utm_campaign_8").isNotNull()).groupBy("utm_campaign_8").agg(
-        F.min("createDate").alias("first_seen"))
+    return first_seen(leads_of(spark, data_dir), "utm_campaign_8", "createDate", "first_seen")
 
 
 def campaign_lead_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads per non-null campaign id value, junk labels included."""
-    leads = leads_of(spark, data_dir)
-    return leads.where(F.col("utm_campaign_8").isNotNull()).groupBy("utm_campaign_8").agg(
-        F.count("VisitorId").alias("lead_count"))
+    return count_by(leads_of(spark, data_dir), "utm_campaign_8", "VisitorId", "lead_count")
 
 
 def campaign_cohort_split(spark: SparkSession, data_dir: str, cutoff: str = config.COHORT_CUTOFF) -> DataFrame:
