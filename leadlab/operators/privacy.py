@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlab.operators.relational import sized_for_join
 from leadlab.session import persisted
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -50,11 +51,12 @@ def pseudonymized(df: DataFrame, col: str, out: str, start: int = 0, missing: in
 
     Values are exact text: case, spaces and '' are distinct values. The
     column is dropped unless ``keep`` is set. Run the actions that need the
-    result inside the block. The join back is an ordinary equi-join, so
-    adaptive execution splits a value that many rows share.
+    result inside the block. The codes are broadcast when their count
+    proves them small; otherwise the join back sort-merges and adaptive
+    execution splits a value that many rows share.
     """
     with dense_codes(df, col, "_code", start) as codes:
-        codes = codes.withColumnRenamed(col, "_code_value")
+        codes = sized_for_join(codes.withColumnRenamed(col, "_code_value"))
         joined = df.join(codes, df[col] == codes["_code_value"], "left")
         coded = joined.withColumn(out, F.coalesce(F.col("_code"), F.lit(missing).cast("bigint")))
         coded = coded.drop("_code", "_code_value")

@@ -17,7 +17,7 @@ from leadlab import config
 from leadlab.functions.dates import ts
 from leadlab.functions.payload import decode_envelope
 from leadlab.functions.text import contains_any_literal, email_like, phone_like
-from leadlab.operators.relational import drop_fields, filter_equals, semi_join
+from leadlab.operators.relational import drop_fields, filter_equals, semi_join, sized_for_join
 from leadlab.session import scratch_path
 from leadlab.sources.tables import read_audit, read_campaigns, read_state
 
@@ -63,7 +63,7 @@ def with_state_created(audit: DataFrame, state: DataFrame, lo: str | None, hi: s
     audit row at most once.
     """
     s = states_created_between(state, lo, hi).select("state_id", F.col("createDate").alias("state_created"))
-    return audit.where(F.col("state_id").isNotNull()).join(s, "state_id", "inner")
+    return audit.where(F.col("state_id").isNotNull()).join(sized_for_join(s), "state_id", "inner")
 
 
 def top_spend_campaigns(campaigns: DataFrame, k: int = 2) -> list[str]:
@@ -86,7 +86,7 @@ def matched_needles(audit: DataFrame, needles: Sequence[str]) -> DataFrame:
 def orphans(audit: DataFrame, state: DataFrame) -> DataFrame:
     """Audit rows whose ``state_id`` is null or names no process instance."""
     a = audit.select("audit_id", "state_id", "field2")
-    known = state.select("state_id").where(F.col("state_id").isNotNull())
+    known = sized_for_join(state.select("state_id").where(F.col("state_id").isNotNull()))
     no_state = a.where(F.col("state_id").isNotNull()).join(known, "state_id", "left_anti")
     null_state = a.where(F.col("state_id").isNull())
     return (null_state.withColumn("reason", F.lit("null_state"))
