@@ -1,9 +1,9 @@
 """The lead table and everything derived from it.
 
-``lead_table`` extracts the lead form's audit rows, decodes their payloads in
-place, removes personal and redundant fields and replaces the e-mail address
-with a dense visitor code. The campaign rollup, synthetic spend, defect
-injection and packing all start from it.
+``write_lead_table`` extracts the lead form's audit rows, decodes their
+payloads in place, removes personal and redundant fields and replaces the
+e-mail address with a dense visitor code. The campaign rollup, synthetic
+spend, defect injection and packing all start from the written table.
 """
 
 from __future__ import annotations

@@ -130,3 +130,13 @@ def test_snapshot_keeps_every_row(spark, sf001, tmp_path):
     from leadlab.sources.tables import read_audit
     src = read_audit(spark, sf001)
     assert snap.drop("month").exceptAll(src).count() == 0 and src.exceptAll(snap.drop("month")).count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from leadlab.__main__ import main
+    from leadlab.jobs import all_jobs
+
+    assert len(all_jobs()) >= 60
+    out = str(tmp_path / "rollup")
+    main(["campaign_rollup", sf0001, out])
+    assert spark.read.parquet(out).columns == ["utm_campaign_8", "start_date", "lead_count", "cohort"]
