@@ -73,9 +73,32 @@ def start_lead_ingest(spark: SparkSession, source_dir: str, state: DataFrame, si
     return writer.start()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def table_stream_source(spark: SparkSession, data_dir: str, name: str = "process_audit") -> tuple[str, str]:
+    """``(folder, file glob)`` to stream a table kept as ``<name>.parquet``,
+    whether that is one file or a folder of part files."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return (path, "*.parquet") if _is_dir(spark, path) else (data_dir, f"{name}.parquet")
+
+
 def read_lead_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """Everything the lead ingest has written (an empty table before its first batch)."""
     schema = ("audit_id bigint, state_id bigint, storageId bigint, createDate timestamp_ntz, "
               "utm_campaign_8 string, fields map<string,string>, batch_id bigint")
+    if not _exists(spark, f"{sink}/leads"):
+        return spark.createDataFrame([], schema).select(*LEAD_STREAM_COLUMNS)
     return spark.read.schema(schema).parquet(f"{sink}/leads").select(*LEAD_STREAM_COLUMNS)
 
 
@@ -116,7 +139,10 @@ def start_daily_counts(spark: SparkSession, source_dir: str, state: DataFrame, s
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The latest count of every (day, campaign) written by the running counts."""
-    rows = spark.read.schema("day date, utm_campaign_8 string, leads bigint, batch_id bigint").parquet(sink)
+    schema = "day date, utm_campaign_8 string, leads bigint, batch_id bigint"
+    if not _exists(spark, sink):
+        return spark.createDataFrame([], schema).select("day", "utm_campaign_8", "leads")
+    rows = spark.read.schema(schema).parquet(sink)
     w = Window.partitionBy("day", "utm_campaign_8").orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("day", "utm_campaign_8", "leads")
 
@@ -128,8 +154,8 @@ def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
 def stream_lead_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the audit table through the lead ingest until caught up; return the lead sink."""
     out = out_dir or scratch_path(spark, "lead_stream")
-    q = start_lead_ingest(spark, data_dir, read_state(spark, data_dir), f"{out}/sink", f"{out}/checkpoint",
-                          glob="process_audit.parquet")
+    source, glob = table_stream_source(spark, data_dir)
+    q = start_lead_ingest(spark, source, read_state(spark, data_dir), f"{out}/sink", f"{out}/checkpoint", glob=glob)
     q.awaitTermination()
     return read_lead_sink(spark, f"{out}/sink")
 
@@ -137,7 +163,7 @@ def stream_lead_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_campaign_daily_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the audit table through the running daily counts until caught up; return the counts."""
     out = out_dir or scratch_path(spark, "daily_counts_stream")
-    q = start_daily_counts(spark, data_dir, read_state(spark, data_dir), f"{out}/sink", f"{out}/checkpoint",
-                           glob="process_audit.parquet")
+    source, glob = table_stream_source(spark, data_dir)
+    q = start_daily_counts(spark, source, read_state(spark, data_dir), f"{out}/sink", f"{out}/checkpoint", glob=glob)
     q.awaitTermination()
     return read_daily_counts(spark, f"{out}/sink")
