@@ -55,11 +55,27 @@ PHONE_CHARS = r"^[0-9 +\-()]+\z"
 
 
 def email_like(c: Column) -> Column:
-    """Whether the value, trimmed of spaces, contains an e-mail address."""
-    return F.coalesce(F.trim(c).rlike(EMAIL_LIKE), F.lit(False))
+    """Whether the value, trimmed of spaces, contains an e-mail address.
+
+    A plain search for '@' comes first, so the regular expression only
+    runs on the few values that can match.
+    """
+    return F.coalesce(c.contains("@") & F.trim(c).rlike(EMAIL_LIKE), F.lit(False))
 
 
 def phone_like(c: Column) -> Column:
     """Whether the value has at least 7 digits and only phone characters."""
     digits = F.length(F.regexp_replace(c, "[^0-9]", ""))
     return F.coalesce(c.rlike(PHONE_CHARS) & (digits >= 7), F.lit(False))
+
+
+def distinct_key(c: Column, inline_chars: int = 64) -> Column:
+    """A compact stand-in for text in distinct counts: short text as itself,
+    long text as its SHA-256 digest (each tagged, so the two never meet).
+
+    Distinct steps shuffle their values; free text of many kilobytes then
+    travels as 66 characters. Two texts share a key only if they are equal
+    or their SHA-256 digests collide.
+    """
+    return F.when(F.length(c) <= inline_chars, F.concat(F.lit("v:"), c)).otherwise(
+        F.concat(F.lit("h:"), F.sha2(c, 256)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadlab import config
 from leadlab.functions.dates import ts
 from leadlab.functions.payload import decode_envelope
-from leadlab.functions.text import contains_any_literal, email_like, phone_like
+from leadlab.functions.text import contains_any_literal, distinct_key, email_like, phone_like
 from leadlab.operators.relational import drop_fields, filter_equals, semi_join, sized_for_join
 from leadlab.session import scratch_path
 from leadlab.sources.tables import read_audit, read_campaigns, read_state
@@ -97,12 +97,11 @@ def orphans(audit: DataFrame, state: DataFrame) -> DataFrame:
 def repeated(audit: DataFrame) -> DataFrame:
     """Submissions (``storageId``) recorded by two or more audit rows.
 
-    Distinct payloads are counted by their SHA-256 digest rather than the
-    text itself, so the distinct step shuffles 32 bytes per row instead of
-    payloads of up to tens of kilobytes; two different texts never share a
-    digest in practice.
+    Distinct payloads are counted by ``distinct_key`` rather than the text
+    itself, so the distinct step shuffles a 64-character digest instead of
+    payloads of up to tens of kilobytes.
     """
-    h = F.sha2(F.col("data1"), 256)
+    h = distinct_key(F.col("data1"))
     return (audit.where(F.col("storageId").isNotNull())
             .groupBy("storageId")
             .agg(F.count(F.lit(1)).alias("audit_rows"),
@@ -131,14 +130,14 @@ def field_pairs(audit: DataFrame, keep: Sequence[str] = ("audit_id", "field2"))
 def field_inventory(audit: DataFrame) -> DataFrame:
     """Per form and field id: submissions carrying it, non-empty ones, distinct values.
 
-    Distinct values are counted by SHA-256 digest, so free-text answers of
-    many kilobytes are not shuffled whole for the distinct step.
+    Distinct values are counted by ``distinct_key``, so free-text answers
+    of many kilobytes are not shuffled whole for the distinct step.
     """
     pairs = field_pairs(audit, ("field2",))
     return pairs.groupBy("field2", "field_id").agg(
         F.count(F.lit(1)).alias("submissions"),
         F.count_if(F.col("value").isNotNull() & (F.col("value") != "")).alias("non_empty"),
-        F.count_distinct(F.sha2(F.col("value"), 256)).alias("distinct_values"),
+        F.count_distinct(distinct_key(F.col("value"))).alias("distinct_values"),
     )
 
 

@@ -77,3 +77,13 @@ def test_deduplicate_keeps_rows_that_differ(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a "), (None, None), (None, None)], "k long, v string")
     assert sorted(deduplicate(df).collect(), key=repr) == sorted(
         [(1, "a"), (1, "a "), (None, None)], key=repr)
+
+
+def test_distinct_key_counts_like_text(spark):
+    from leadlab.functions.text import distinct_key
+
+    long_a, long_b = "x" * 100, "x" * 99 + "y"
+    rows = [("a",), ("a",), ("A",), ("",), (None,), (long_a,), (long_a,), (long_b,), ("h:" + "0" * 64,)]
+    df = spark.createDataFrame(rows, "v string")
+    got = df.select(F.count_distinct(distinct_key(F.col("v"))).alias("n")).first().n
+    assert got == df.select(F.count_distinct("v").alias("n")).first().n == 6
