@@ -17,7 +17,9 @@ from leadlab import config
 from leadlab.functions.dates import ts
 from leadlab.functions.payload import decode_envelope
 from leadlab.functions.text import contains_any_literal, distinct_key, email_like, phone_like
-from leadlab.operators.relational import drop_fields, filter_equals, semi_join, sized_for_join
+from leadlab.operators.relational import (
+    drop_fields, filter_between, filter_equals, filter_since, semi_join, sized_for_join,
+)
 from leadlab.session import scratch_path
 from leadlab.sources.tables import read_audit, read_campaigns, read_state
 
@@ -28,13 +30,13 @@ from leadlab.sources.tables import read_audit, read_campaigns, read_state
 
 def states_created_between(state: DataFrame, lo: str | None = None, hi: str | None = None) -> DataFrame:
     """Process instances created in [lo, hi]; an open end is unbounded, a null time never matches."""
-    c = F.col("createDate")
-    cond = c.isNotNull()
+    if lo is not None and hi is not None:
+        return filter_between(state, "createDate", lo, hi)
     if lo is not None:
-        cond = cond & (c >= ts(lo))
+        return filter_since(state, "createDate", lo)
     if hi is not None:
-        cond = cond & (c <= ts(hi))
-    return state.where(cond)
+        return state.where(F.col("createDate") <= ts(hi))
+    return state.where(F.col("createDate").isNotNull())
 
 
 def extract_leads(audit: DataFrame, state: DataFrame, form_id: str = config.LEAD_FORM_ID,

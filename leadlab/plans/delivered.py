@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadlab import config
 from leadlab.functions.dates import parse_minute_or_second
 from leadlab.functions.text import blank_to_null, is_blank, strip_ws
-from leadlab.operators.cleaning import deduplicate, find_gaps, normalize_missing
+from leadlab.operators.cleaning import clean_keys, deduplicate, find_gaps, normalize_missing, parse_dates
 from leadlab.operators.packing import expand_packed
 from leadlab.session import scratch_path
 from leadlab.sources.tables import read_campaigns, read_marketing_sales
@@ -118,24 +118,20 @@ def deduplicate_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_lead_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lead file's date text parsed into timestamps; anything else is null."""
-    sales = read_marketing_sales(spark, data_dir)
-    return sales.select("audit_id",
-                        parse_minute_or_second(F.col("createDate")).alias("createDate"),
-                        parse_minute_or_second(F.col("modifiedDate")).alias("modifiedDate"))
+    sales = read_marketing_sales(spark, data_dir).select("audit_id", "createDate", "modifiedDate")
+    return parse_dates(sales, ["createDate", "modifiedDate"])
 
 
 def parse_campaign_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign spend file with its start dates parsed into timestamps."""
-    c = read_campaigns(spark, data_dir)
-    return c.select("utm_campaign_8", parse_minute_or_second(F.col("start_date")).alias("start_date"),
-                    "amount_spent")
+    return parse_dates(read_campaigns(spark, data_dir), ["start_date"])
 
 
 def clean_campaign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered lead's campaign id as stored and trimmed of surrounding white space."""
     ex = expand_leads(read_marketing_sales(spark, data_dir))
-    return ex.select("audit_id", F.col("utm_campaign_8").alias("raw_campaign"),
-                     strip_ws(F.col("utm_campaign_8")).alias("utm_campaign_8"))
+    raw = ex.select("audit_id", F.col("utm_campaign_8").alias("raw_campaign"))
+    return clean_keys(raw, "raw_campaign", out="utm_campaign_8")
 
 
 def find_date_gaps(spark: SparkSession, data_dir: str, min_days: int = 1) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlab import config
-from leadlab.functions.payload import decode_envelope, fields_map, value_of, without_ids
+from leadlab.functions.payload import decode_envelope, fields_map, valid_payloads, value_of, without_ids
 from leadlab.functions.random import uniform
 from leadlab.functions.text import is_in
 from leadlab.operators.aggregates import count_by, first_seen
@@ -268,15 +268,13 @@ def inject_blank_dates(spark: SparkSession, data_dir: str, n: int = config.BLANK
 
 def drop_denied_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload's fields without the 13 personal or redundant ones."""
-    d = decode_envelope(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1"))
-    return d.where(F.col("payload_error").isNull()).select(
-        "audit_id", fields_map(without_ids(F.col("step1"), config.FORM_DENY)).alias("fields"))
+    d = valid_payloads(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1"))
+    return d.select("audit_id", fields_map(without_ids(F.col("step1"), config.FORM_DENY)).alias("fields"))
 
 
 def unpack_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload as a field map, with its sorted field ids and submission id."""
-    d = decode_envelope(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1"))
-    d = d.where(F.col("payload_error").isNull()).select(
+    d = valid_payloads(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1")).select(
         "audit_id", F.col("form_storage_id").alias("storageId"), fields_map(F.col("step1")).alias("fields"))
     return d.withColumn("field_ids", F.array_sort(F.map_keys("fields")))
 

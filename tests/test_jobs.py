@@ -11,7 +11,6 @@ from leadlab import config
 from leadlab.plans import dataset, estimates, leads
 from leadlab.plans.delivered import clean_leads
 from leadlab.plans.duckdb_sql import statements
-from leadlab.sources.csv import csv_source, text_schema
 from tests.compare import duck
 
 

@@ -84,3 +84,31 @@ def test_left_join_rejects_name_clashes(spark):
     except ValueError:
         return
     raise AssertionError("expected a clash error")
+
+
+def test_select_fields_by_list_or_by_other_table(spark):
+    df = spark.createDataFrame([(1, 2, "x", "y")], "audit_id long, storageId long, a string, b string")
+    base = spark.createDataFrame([(1, 2)], "audit_id long, storageId long")
+    assert R.select_fields(df, ["b", "audit_id"]).columns == ["b", "audit_id"]
+    assert R.select_fields(df, not_in=base, key="storageId").columns == ["a", "b", "storageId"]
+
+
+def test_align_on_key_keeps_keys_of_either_side(spark):
+    a = spark.createDataFrame([("x", 1), ("y", 2)], "k string, first long")
+    b = spark.createDataFrame([("y", 5), ("z", 6)], "k string, n long")
+    rows = sorted(tuple(r) for r in R.align_on_key([a, b], "k").collect())
+    assert rows == [("x", 1, None), ("y", 2, 5), ("z", None, 6)]
+
+
+def test_table_scan_reads_a_view(spark):
+    from leadlab.sources.tables import table_scan
+
+    spark.createDataFrame([(1,)], "x long").createOrReplaceTempView("scan_me")
+    assert table_scan(spark, "scan_me").collect()[0].x == 1
+
+
+def test_time_filters(spark):
+    df = spark.createDataFrame([("2021-01-01 00:00:00",), ("2020-12-31 23:59:59",), (None,)], "t string").withColumn(
+        "t", F.col("t").cast("timestamp_ntz"))
+    assert R.filter_since(df, "t", "2021-01-01 00:00:00").count() == 1
+    assert R.filter_between(df, "t", "2020-12-31 23:59:59", "2021-01-01 00:00:00").count() == 2
