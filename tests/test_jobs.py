@@ -139,3 +139,14 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     out = str(tmp_path / "rollup")
     main(["campaign_rollup", sf0001, out])
     assert spark.read.parquet(out).columns == ["utm_campaign_8", "start_date", "lead_count", "cohort"]
+
+
+def test_packed_leads_parse_back_to_the_lead_table(lead_rows):
+    packed = {r.audit_id: r for r in leads.pack(lead_rows).collect()}
+    for r in lead_rows.collect():
+        p = packed[r.audit_id]
+        expected = {**(r.fields or {}), "utm_campaign_8": r.utm_campaign_8, "VisitorId": r.VisitorId,
+                    "storageId": r.storageId}
+        assert json.loads(p.data1) == expected
+        assert (p.state_id, p.createDate, p.modifiedDate, p.storageId) == (
+            r.state_id, r.createDate, r.modifiedDate, r.storageId)
