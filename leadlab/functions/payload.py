@@ -36,49 +36,44 @@ def decode_envelope(df: DataFrame, col: str = "data1", prefix: str = "_p") -> Da
     or an element without id) or ``repeated_id``. ``form_storage_id`` and
     ``step1`` are null unless the payload is valid. Values are text: JSON
     strings unquoted, other JSON values as their JSON text, JSON null as null.
+
+    The expressions are Spark SQL text, so building the plan costs a few
+    calls into the JVM rather than hundreds.
     """
     env, fsid, content, ctype, etype, inner = (
         f"{prefix}_env", f"{prefix}_fsid", f"{prefix}_content", f"{prefix}_ctype",
         f"{prefix}_etype", f"{prefix}_inner",
     )
-    out = df.withColumn(env, F.try_parse_json(F.col(col)))
-    out = out.withColumns({
-        etype: F.schema_of_variant(F.col(env)),
-        fsid: F.try_variant_get(F.col(env), "$.formStorageId", "string").try_cast("bigint"),
-        content: F.try_variant_get(F.col(env), "$.content", "string"),
-        ctype: F.schema_of_variant(F.try_variant_get(F.col(env), "$.content", "variant")),
-    }).drop(env)
-    out = out.withColumn(inner, F.from_json(F.col(content), _CONTENT_SCHEMA, _CORRUPT))
-    steps = F.col(f"{inner}.step1")
-    content_not_object = F.col(inner).isNull() | (
-        F.col(f"{inner}._bad").isNotNull() & F.json_object_keys(F.col(content)).isNull()
-    )
-    no_step1 = (
-        steps.isNull()
-        | F.col(f"{inner}._bad").isNotNull()
-        | F.exists(steps, lambda x: x.isNull() | x["id"].isNull())
-    )
-    repeated = F.size(F.array_distinct(F.transform(steps, lambda x: x["id"]))) < F.size(steps)
-    reason = (
-        F.when(F.col(col).isNull(), F.lit("null"))
-        .when(F.col(etype).isNull() | ~F.col(etype).startswith("OBJECT"), F.lit("bad_json"))
-        .when(F.col(fsid).isNull() | F.col(ctype).isNull() | (F.col(ctype) != "STRING"), F.lit("bad_envelope"))
-        .when(content_not_object, F.lit("bad_envelope"))
-        .when(no_step1, F.lit("no_step1"))
-        .when(repeated, F.lit("repeated_id"))
-    )
-    out = out.withColumn("payload_error", reason)
-    ok = F.col("payload_error").isNull()
-    decoded = F.struct(
-        F.col("payload_error"),
-        F.when(ok, F.col(fsid)).alias("form_storage_id"),
-        F.when(ok, steps).alias("step1"),
-    )
+    data = f"`{col}`"
+    out = df.selectExpr("*", f"try_parse_json({data}) AS {env}")
+    out = out.selectExpr(
+        "*",
+        f"schema_of_variant({env}) AS {etype}",
+        f"try_cast(try_variant_get({env}, '$.formStorageId', 'string') AS BIGINT) AS {fsid}",
+        f"try_variant_get({env}, '$.content', 'string') AS {content}",
+        f"schema_of_variant(try_variant_get({env}, '$.content', 'variant')) AS {ctype}",
+    ).drop(env)
+    out = out.selectExpr(
+        "*", f"from_json({content}, '{_CONTENT_SCHEMA}', map('columnNameOfCorruptRecord', '_bad')) AS {inner}")
+    steps = f"{inner}.step1"
+    reason = f"""CASE
+        WHEN {data} IS NULL THEN 'null'
+        WHEN {etype} IS NULL OR NOT startswith({etype}, 'OBJECT') THEN 'bad_json'
+        WHEN {fsid} IS NULL OR {ctype} IS NULL OR {ctype} <> 'STRING' THEN 'bad_envelope'
+        WHEN {inner} IS NULL OR ({inner}._bad IS NOT NULL AND json_object_keys({content}) IS NULL) THEN 'bad_envelope'
+        WHEN {steps} IS NULL OR {inner}._bad IS NOT NULL
+             OR exists({steps}, x -> x IS NULL OR x.id IS NULL) THEN 'no_step1'
+        WHEN size(array_distinct(transform({steps}, x -> x.id))) < size({steps}) THEN 'repeated_id'
+    END"""
+    out = out.selectExpr("*", f"{reason} AS payload_error")
     # The decoded fields leave through a one-element inline (a Generate node).
     # Catalyst would otherwise copy the parse expressions into any later
     # filter on them and push that filter into the scan, parsing every
     # payload many times over.
-    return out.select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.array(decoded)))
+    decoded = (f"inline(array(struct(payload_error, "
+               f"CASE WHEN payload_error IS NULL THEN {fsid} END AS form_storage_id, "
+               f"CASE WHEN payload_error IS NULL THEN {steps} END AS step1)))")
+    return out.selectExpr(*[f"`{c}`" for c in df.columns], decoded)
 
 
 def valid_payloads(df: DataFrame, col: str = "data1") -> DataFrame:
@@ -86,19 +81,45 @@ def valid_payloads(df: DataFrame, col: str = "data1") -> DataFrame:
     return decode_envelope(df, col).where(F.col("payload_error").isNull()).drop("payload_error")
 
 
-def fields_map(steps: Column) -> Column:
-    """Map of every step1 id to its value (ids are distinct in a valid payload)."""
-    return F.map_from_entries(steps)
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _steps_sql(steps: str | Column) -> str | None:
+    return f"`{steps}`" if isinstance(steps, str) else None
 
 
-def without_ids(steps: Column, ids) -> Column:
+def fields_map(steps: str | Column) -> Column:
+    """Map of every step1 id to its value (ids are distinct in a valid payload).
+
+    ``steps`` is a column name or a Column of step1 pairs.
+    """
+    name = _steps_sql(steps)
+    return F.expr(f"map_from_entries({name})") if name else F.map_from_entries(steps)
+
+
+def without_ids(steps: str | Column, ids) -> Column:
     """step1 pairs whose id is not in ``ids`` (exact, case-sensitive)."""
-    deny = F.array(*[F.lit(i) for i in ids])
-    return F.filter(steps, lambda x: ~F.array_contains(deny, x["id"]))
+    name = _steps_sql(steps)
+    if name:
+        deny = ", ".join(sql_string(i) for i in ids)
+        return F.expr(f"filter({name}, x -> NOT array_contains(array({deny}), x.id))")
+    deny_col = F.array(*[F.lit(i) for i in ids])
+    return F.filter(steps, lambda x: ~F.array_contains(deny_col, x["id"]))
+
+
+def kept_fields(steps: str, ids) -> Column:
+    """Map of the step1 pairs of column ``steps`` whose id is not in ``ids``."""
+    deny = ", ".join(sql_string(i) for i in ids)
+    return F.expr(f"map_from_entries(filter(`{steps}`, x -> NOT array_contains(array({deny}), x.id)))")
 
 
-def value_of(steps: Column, field_id: str) -> Column:
+def value_of(steps: str | Column, field_id: str) -> Column:
     """Value of one field id in step1; null when absent or JSON null."""
+    name = _steps_sql(steps)
+    if name:
+        return F.expr(f"get(filter({name}, x -> x.id = {sql_string(field_id)}), 0).value")
     hit = F.filter(steps, lambda x: x["id"] == F.lit(field_id))
     return F.get(hit, 0)["value"]
 

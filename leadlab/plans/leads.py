@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlab import config
-from leadlab.functions.payload import decode_envelope, fields_map, valid_payloads, value_of, without_ids
+from leadlab.functions.payload import decode_envelope, fields_map, kept_fields, valid_payloads, value_of
 from leadlab.functions.random import uniform
 from leadlab.functions.text import is_in
 from leadlab.operators.aggregates import count_by, first_seen
@@ -55,8 +55,8 @@ def clean_submissions(decoded: DataFrame, deny: Sequence[str] = config.FORM_DENY
     with their ``payload_error`` and null fields.
     """
     rows = decoded if keep_invalid else decoded.where(F.col("payload_error").isNull())
-    steps = F.col("step1")
-    kept = fields_map(without_ids(steps, list(deny) + [campaign_field]))
+    steps = "step1"
+    kept = kept_fields(steps, list(deny) + [campaign_field])
     cols = ["audit_id", "state_id", "storageId", "createDate", "modifiedDate"]
     return rows.select(
         *cols, *(["payload_error"] if keep_invalid else []),
@@ -269,13 +269,13 @@ def inject_blank_dates(spark: SparkSession, data_dir: str, n: int = config.BLANK
 def drop_denied_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload's fields without the 13 personal or redundant ones."""
     d = valid_payloads(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1"))
-    return d.select("audit_id", fields_map(without_ids(F.col("step1"), config.FORM_DENY)).alias("fields"))
+    return d.select("audit_id", kept_fields("step1", config.FORM_DENY).alias("fields"))
 
 
 def unpack_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload as a field map, with its sorted field ids and submission id."""
     d = valid_payloads(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1")).select(
-        "audit_id", F.col("form_storage_id").alias("storageId"), fields_map(F.col("step1")).alias("fields"))
+        "audit_id", F.col("form_storage_id").alias("storageId"), fields_map("step1").alias("fields"))
     return d.withColumn("field_ids", F.array_sort(F.map_keys("fields")))
 
 
@@ -295,7 +295,7 @@ def join_back_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     left = decoded.select("audit_id", "storageId")
     right = decoded.where(F.col("payload_error").isNull()).select(
         F.col("audit_id").alias("payload_audit_id"), F.col("form_storage_id").alias("_key"),
-        fields_map(F.col("step1")).alias("fields"))
+        fields_map("step1").alias("fields"))
     joined = left.join(right, left["storageId"] == right["_key"], "left")
     return joined.select("audit_id", "payload_audit_id", "storageId", "fields")
 
@@ -310,7 +310,7 @@ def union_form_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     def form(form_id: str, field: str) -> DataFrame:
         d = decoded_extract(audit, state, form_id)
         return d.where(F.col("payload_error").isNull()).select(
-            "audit_id", "field2", value_of(F.col("step1"), field).alias(field))
+            "audit_id", "field2", value_of("step1", field).alias(field))
 
     return union_by_name([form("1413", "programme_interest_3"), form("1402", "feedback_score_1")])
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlab import config
-from leadlab.functions.payload import decode_envelope, fields_map, value_of, without_ids
+from leadlab.functions.payload import decode_envelope, kept_fields, value_of
 from leadlab.plans.audit import extract_leads
 from leadlab.session import scratch_path
 from leadlab.sources.tables import PROCESS_AUDIT_SCHEMA, read_state
@@ -40,9 +40,9 @@ def decoded_lead_stream(stream: DataFrame, state: DataFrame) -> DataFrame:
 def privacy_clean(decoded: DataFrame) -> DataFrame:
     """Valid decoded rows as leads without denied fields or the address."""
     valid = decoded.where(F.col("payload_error").isNull())
-    kept = fields_map(without_ids(F.col("step1"), list(config.FORM_DENY) + [config.CAMPAIGN_FIELD]))
+    kept = kept_fields("step1", list(config.FORM_DENY) + [config.CAMPAIGN_FIELD])
     return valid.select("audit_id", "state_id", "storageId", "createDate",
-                        value_of(F.col("step1"), config.CAMPAIGN_FIELD).alias("utm_campaign_8"),
+                        value_of("step1", config.CAMPAIGN_FIELD).alias("utm_campaign_8"),
                         kept.alias("fields"))
 
 
@@ -115,7 +115,7 @@ def daily_count_stream(decoded: DataFrame) -> DataFrame:
     """
     leads = decoded.where(F.col("payload_error").isNull()).select(
         F.to_date("createDate").alias("day"),
-        value_of(F.col("step1"), config.CAMPAIGN_FIELD).alias("utm_campaign_8"))
+        value_of("step1", config.CAMPAIGN_FIELD).alias("utm_campaign_8"))
     real = leads.where(F.col("utm_campaign_8").isNotNull()
                        & ~F.col("utm_campaign_8").isin(list(config.JUNK_CAMPAIGNS)))
     return real.groupBy("day", "utm_campaign_8").agg(F.count(F.lit(1)).alias("leads"))

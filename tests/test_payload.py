@@ -88,3 +88,16 @@ def test_unpack_fields_discovers_columns(spark):
     assert out.columns == ["audit_id", "a", "b", "c"]
     assert sorted(tuple(r) for r in out.collect()) == [(1, "y", "x", None), (2, None, None, "z")]
     assert unpack_fields(d.select("audit_id", "step1"), fields=["c"]).columns == ["audit_id", "c"]
+
+
+def test_field_helpers_by_name_match_column_forms(spark):
+    from leadlab.functions.payload import kept_fields, sql_string
+
+    assert sql_string("it's a\\b") == "'it\\'s a\\\\b'"
+    # Made-up field ids with a quote and a backslash.
+    rows = [(1, envelope("1", content([("o'k", "1"), ("b\\s", "2"), ("c", "3")])))]
+    d = decode_envelope(spark.createDataFrame(rows, "audit_id long, data1 string"))
+    r = d.select(kept_fields("step1", ["o'k"]).alias("k"), value_of("step1", "b\\s").alias("v"),
+                 fields_map(without_ids("step1", ["c"])).alias("m"),
+                 fields_map(without_ids(F.col("step1"), ["c"])).alias("m2")).first()
+    assert r.k == {"b\\s": "2", "c": "3"} and r.v == "2" and r.m == r.m2 == {"o'k": "1", "b\\s": "2"}
