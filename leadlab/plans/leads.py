@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from leadlab import config
 from leadlab.functions.payload import decode_envelope, fields_map, kept_fields, valid_payloads, value_of
-from leadlab.functions.random import uniform
 from leadlab.functions.text import is_in
 from leadlab.operators.aggregates import count_by, first_seen
 from leadlab.operators.packing import pack_fields
 from leadlab.operators.privacy import pseudonymized
 from leadlab.operators.relational import blackout, split_at, update_from
 from leadlab.operators.sampling import (
-    inject_blanks, inject_suffix, inject_value, sample_predicate, sample_predicates,
+    inject_blanks, inject_suffix, inject_value, noisy_measure, sample_predicate, sample_predicates,
 )
 from leadlab.plans.audit import extract_leads
 from leadlab.session import persisted, scratch_path
@@ -113,8 +112,7 @@ def spend_of(rollup: DataFrame, seed: int = config.DEFAULT_SEED, rates: dict | N
     rates = rates or config.COHORT_RATES
     rate = F.when(F.col("cohort") == "early", F.lit(rates["early"])).when(
         F.col("cohort") == "late", F.lit(rates["late"]))
-    factor = F.lit(1.0 - jitter) + F.lit(2.0 * jitter) * uniform(seed, "spend", F.col("utm_campaign_8"))
-    return rollup.withColumn("amount_spent", F.col("lead_count") * rate * factor)
+    return noisy_measure(rollup, "lead_count", rate, "utm_campaign_8", jitter, seed, "spend", "amount_spent")
 
 
 def corrupt(leads: DataFrame, seed: int = config.DEFAULT_SEED,
