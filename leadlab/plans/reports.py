@@ -7,12 +7,13 @@ and which visitors come back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlab import config
 from leadlab.functions.dates import parse_minute_or_second
 from leadlab.functions.text import strip_ws
+from leadlab.operators.ranking import rank_by
 from leadlab.operators.relational import split_at
 from leadlab.plans.delivered import clean_sales_of, origin, real_campaign
 from leadlab.sources.tables import read_campaigns, read_marketing_sales
@@ -52,7 +53,8 @@ def cost_effectiveness(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     Leads are counted per campaign before the join, so the join meets one
     row per campaign on each side; campaigns without leads are kept with 0.
     ``cost_rank`` is 1 + the number of campaigns with a strictly lower cost
-    (SQL ``rank``); the window sees one row per campaign of the spend table.
+    (SQL ``rank``), computed by ``rank_by`` without a single-task window
+    once the spend table is large.
     """
     leads = clean.where(F.col("utm_campaign_8").isNotNull()).groupBy("utm_campaign_8").agg(
         F.count(F.lit(1)).alias("leads"))
@@ -60,10 +62,7 @@ def cost_effectiveness(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     joined = spend.join(leads, "utm_campaign_8", "left").withColumn("leads", F.coalesce("leads", F.lit(0)))
     cpl = F.when(F.col("leads") > 0, F.col("amount_spent") / F.col("leads"))
     joined = joined.withColumn("cost_per_lead", cpl)
-    ranked = joined.withColumn(
-        "cost_rank",
-        F.when(F.col("cost_per_lead").isNotNull(),
-               F.rank().over(Window.orderBy(F.col("cost_per_lead").asc_nulls_last()))).cast("bigint"))
+    ranked = rank_by(joined, "cost_per_lead", "cost_rank")
     return ranked.select("utm_campaign_8", "start_date", "cohort", "amount_spent",
                          F.col("leads").cast("bigint").alias("leads"), "cost_per_lead", "cost_rank")
 
