@@ -117,7 +117,7 @@ leads AS (
 
 
 def _uniform(salt: str, key: str) -> str:
-    return f"(('0x' || substr(md5('{SEED}:{salt}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0)"
+    return f"(('0x' || substr(md5('{SEED}:{salt}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT / CAST(4294967296 AS DOUBLE))"
 
 
 def _sample_flag(salt: str, source: str, eligible: str = "TRUE", n: int = 0) -> str:
@@ -189,7 +189,7 @@ _TOP2 = """needles AS (
 
 SPEND_CTE = f"""
 spend AS (
-  SELECT utm_campaign_8, min(start_date) AS start_date, sum(amount_spent) AS amount_spent,
+  SELECT utm_campaign_8, min(start_date) AS start_date, (sum(CAST(round(amount_spent * 1000000) AS BIGINT)) / CAST(1000000 AS DOUBLE)) AS amount_spent,
          CASE WHEN min(start_date) < TIMESTAMP '{config.COHORT_CUTOFF}' THEN 'early'
               WHEN min(start_date) >= TIMESTAMP '{config.COHORT_CUTOFF}' THEN 'late' END AS cohort
   FROM (SELECT {_strip("utm_campaign_8")} AS utm_campaign_8, {_date_text("start_date")} AS start_date, amount_spent
@@ -214,7 +214,8 @@ rollup AS (
   GROUP BY utm_campaign_8
 )"""
 
-_RATE = f"CASE cohort WHEN 'early' THEN {config.COHORT_RATES['early']} WHEN 'late' THEN {config.COHORT_RATES['late']} END"
+_RATE = (f"CASE cohort WHEN 'early' THEN CAST({config.COHORT_RATES['early']} AS DOUBLE) "
+         f"WHEN 'late' THEN CAST({config.COHORT_RATES['late']} AS DOUBLE) END")
 _SPENT = (f"lead_count * {_RATE} * ({1 - config.SPEND_JITTER} + {2 * config.SPEND_JITTER} * "
           f"{_uniform('spend', 'utm_campaign_8')})")
 
@@ -357,7 +358,8 @@ COHORT_RATE_FIT_SQL = f"""
 WITH {LEADS_CTE}, {_ROLLUP_CTE},
 spent AS (SELECT cohort, lead_count, {_SPENT} AS amount_spent FROM rollup)
 SELECT cohort, count(*) AS campaigns,
-       sum(amount_spent * lead_count) / sum(lead_count * lead_count)::DOUBLE AS rate
+       CAST(sum(CAST(round(amount_spent * 1000000) AS BIGINT) * lead_count) AS DOUBLE) / CAST(1000000 AS DOUBLE)
+         / CAST(sum(lead_count * lead_count) AS DOUBLE) AS rate
 FROM spent GROUP BY cohort
 """
 
@@ -500,10 +502,10 @@ FROM per_campaign
 
 COHORT_COST_EFFECTIVENESS_SQL = f"""
 WITH {CLEAN_CTE}, {SPEND_CTE}
-SELECT cohort, count(*) AS campaigns, sum(amount_spent) AS amount_spent,
+SELECT cohort, count(*) AS campaigns, (sum(CAST(round(amount_spent * 1000000) AS BIGINT)) / CAST(1000000 AS DOUBLE)) AS amount_spent,
        coalesce(sum(leads) FILTER (WHERE amount_spent IS NOT NULL), 0)::BIGINT AS leads,
        CASE WHEN coalesce(sum(leads) FILTER (WHERE amount_spent IS NOT NULL), 0) > 0
-            THEN sum(amount_spent) / sum(leads) FILTER (WHERE amount_spent IS NOT NULL) END AS cost_per_lead
+            THEN (sum(CAST(round(amount_spent * 1000000) AS BIGINT)) / CAST(1000000 AS DOUBLE)) / sum(leads) FILTER (WHERE amount_spent IS NOT NULL) END AS cost_per_lead
 FROM per_campaign GROUP BY cohort
 """
 
@@ -599,10 +601,10 @@ FROM clean GROUP BY 1, 2, 3
 CAMPAIGN_COST_BY_START_MONTH_SQL = f"""
 WITH {CLEAN_CTE}, {SPEND_CTE}
 SELECT CAST(date_trunc('month', start_date) AS DATE) AS start_month, count(*) AS campaigns,
-       sum(amount_spent) AS amount_spent,
+       (sum(CAST(round(amount_spent * 1000000) AS BIGINT)) / CAST(1000000 AS DOUBLE)) AS amount_spent,
        coalesce(sum(leads) FILTER (WHERE amount_spent IS NOT NULL), 0)::BIGINT AS leads,
        CASE WHEN coalesce(sum(leads) FILTER (WHERE amount_spent IS NOT NULL), 0) > 0
-            THEN sum(amount_spent) / sum(leads) FILTER (WHERE amount_spent IS NOT NULL) END AS cost_per_lead
+            THEN (sum(CAST(round(amount_spent * 1000000) AS BIGINT)) / CAST(1000000 AS DOUBLE)) / sum(leads) FILTER (WHERE amount_spent IS NOT NULL) END AS cost_per_lead
 FROM per_campaign GROUP BY 1
 """
 

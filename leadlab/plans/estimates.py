@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlab import config
+from leadlab.functions.money import MICROS, micros
 from leadlab.functions.payload import decode_envelope
 from leadlab.operators.relational import filter_equals
 from leadlab.plans.leads import campaign_rollup_of, leads_of, spend_of
@@ -55,11 +56,15 @@ def field_cardinality_estimate(audit: DataFrame, form_id: str = config.LEAD_FORM
 
 
 def rate_fit(spend: DataFrame) -> DataFrame:
-    """Least-squares slope through the origin of spend on leads, per cohort."""
-    x, y = F.col("lead_count").cast("double"), F.col("amount_spent")
+    """Least-squares slope through the origin of spend on leads, per cohort.
+
+    Both sums are exact integers (spend in millionths times leads, leads
+    squared), so the slope does not depend on row order.
+    """
+    x = F.col("lead_count")
     return spend.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("campaigns"),
-        (F.sum(y * x) / F.sum(x * x)).alias("rate"),
+        (F.sum(micros(F.col("amount_spent")) * x) / F.lit(float(MICROS)) / F.sum(x * x)).alias("rate"),
     )
 
 

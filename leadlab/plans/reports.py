@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadlab import config
 from leadlab.functions.dates import parse_minute_or_second
+from leadlab.functions.money import money_sum
 from leadlab.functions.text import strip_ws
 from leadlab.operators.ranking import rank_by
 from leadlab.operators.relational import split_at
@@ -43,7 +44,7 @@ def spend_by_campaign(campaigns: DataFrame) -> DataFrame:
         "amount_spent",
     )
     agg = c.groupBy("utm_campaign_8").agg(F.min("start_date").alias("start_date"),
-                                          F.sum("amount_spent").alias("amount_spent"))
+                                          money_sum(F.col("amount_spent")).alias("amount_spent"))
     return agg.withColumn("cohort", split_at("start_date", config.COHORT_CUTOFF))
 
 
@@ -71,7 +72,7 @@ def cohort_totals(per_campaign: DataFrame) -> DataFrame:
     """Per cohort: campaigns, total spend, leads of campaigns with spend, ratio of sums."""
     agg = per_campaign.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("campaigns"),
-        F.sum("amount_spent").alias("amount_spent"),
+        money_sum(F.col("amount_spent")).alias("amount_spent"),
         F.coalesce(F.sum(F.when(F.col("amount_spent").isNotNull(), F.col("leads"))), F.lit(0)).alias("leads"),
     )
     return agg.withColumn("cost_per_lead", F.when(F.col("leads") > 0, F.col("amount_spent") / F.col("leads")))
@@ -170,7 +171,7 @@ def cost_by_start_month(per_campaign: DataFrame) -> DataFrame:
     """Campaigns grouped by the month they started: spend, leads and cost per lead (ratio of sums)."""
     agg = per_campaign.groupBy(F.trunc(F.col("start_date"), "month").alias("start_month")).agg(
         F.count(F.lit(1)).alias("campaigns"),
-        F.sum("amount_spent").alias("amount_spent"),
+        money_sum(F.col("amount_spent")).alias("amount_spent"),
         F.coalesce(F.sum(F.when(F.col("amount_spent").isNotNull(), F.col("leads"))), F.lit(0)).alias("leads"),
     )
     return agg.withColumn("cost_per_lead", F.when(F.col("leads") > 0, F.col("amount_spent") / F.col("leads")))
