@@ -15,7 +15,7 @@ from leadlab.functions.dates import parse_minute_or_second
 from leadlab.functions.money import money_sum
 from leadlab.functions.text import strip_ws
 from leadlab.operators.ranking import rank_by
-from leadlab.operators.relational import split_at
+from leadlab.operators.relational import BROADCAST_ROWS, split_at
 from leadlab.plans.delivered import clean_sales_of, origin, real_campaign
 from leadlab.sources.tables import read_campaigns, read_marketing_sales
 from leadlab.operators.packing import expand_packed
@@ -63,7 +63,9 @@ def cost_effectiveness(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     joined = spend.join(leads, "utm_campaign_8", "left").withColumn("leads", F.coalesce("leads", F.lit(0)))
     cpl = F.when(F.col("leads") > 0, F.col("amount_spent") / F.col("leads"))
     joined = joined.withColumn("cost_per_lead", cpl)
-    ranked = rank_by(joined, "cost_per_lead", "cost_rank")
+    # One ranked row per spend-table id at most: counting that small table bounds the window.
+    bound = campaigns.limit(BROADCAST_ROWS + 1).count()
+    ranked = rank_by(joined, "cost_per_lead", "cost_rank", rows_at_most=bound)
     return ranked.select("utm_campaign_8", "start_date", "cohort", "amount_spent",
                          F.col("leads").cast("bigint").alias("leads"), "cost_per_lead", "cost_rank")
 
