@@ -141,3 +141,23 @@ def loaded_rows(spark: SparkSession, target: str) -> DataFrame:
     if not runs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{target}/data/run={r}" for r in runs])
+
+
+# ---------------------------------------------------------------------------
+# Jobs: one scheduled run against a target folder
+# ---------------------------------------------------------------------------
+
+def incremental_lead_extract(spark: SparkSession, data_dir: str, target_dir: str) -> DataFrame:
+    """One run of the resumable lead extract over the current tables; returns all rows loaded so far."""
+    from leadlab.sources.tables import read_audit, read_state
+
+    load_new_rows(spark, read_audit(spark, data_dir), read_state(spark, data_dir), target_dir)
+    return loaded_rows(spark, target_dir)
+
+
+def upsert_lead_table(spark: SparkSession, data_dir: str, target_dir: str) -> DataFrame:
+    """Merge the current lead table into the keyed target (latest record per submission); return the target."""
+    from leadlab.plans.leads import LEAD_COLUMNS, leads_of
+
+    merge_latest(spark, target_dir, leads_of(spark, data_dir))
+    return read_target(spark, target_dir).select(*LEAD_COLUMNS)

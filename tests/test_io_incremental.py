@@ -130,3 +130,16 @@ def test_stream_daily_counts_restart_without_double_counting(spark, sf0001, tmp_
     expected = {(r.day, r.utm_campaign_8): r.n for r in leads.groupBy(
         F.to_date("createDate").alias("day"), "utm_campaign_8").agg(F.count("*").alias("n")).collect()}
     assert got == expected
+
+
+def test_scheduled_runs_are_idempotent(spark, sf0001, tmp_path):
+    from leadlab.plans.incremental import incremental_lead_extract, upsert_lead_table
+
+    target = str(tmp_path / "extract")
+    first = sorted(r.audit_id for r in incremental_lead_extract(spark, sf0001, target).collect())
+    again = sorted(r.audit_id for r in incremental_lead_extract(spark, sf0001, target).collect())
+    assert first == again and len(first) == len(set(first)) > 0
+    upsert = str(tmp_path / "upsert")
+    a = sorted(tuple(r.asDict().items()) for r in upsert_lead_table(spark, sf0001, upsert).drop("fields").collect())
+    b = sorted(tuple(r.asDict().items()) for r in upsert_lead_table(spark, sf0001, upsert).drop("fields").collect())
+    assert a == b
