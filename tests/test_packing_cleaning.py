@@ -87,3 +87,40 @@ def test_distinct_key_counts_like_text(spark):
     df = spark.createDataFrame(rows, "v string")
     got = df.select(F.count_distinct(distinct_key(F.col("v"))).alias("n")).first().n
     assert got == df.select(F.count_distinct("v").alias("n")).first().n == 6
+
+
+def _python_parse(text):
+    """Plain-Python statement of the accepted date layouts."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?", t)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(g) if g is not None else 0 for g in m.groups())
+    try:
+        return dt.datetime(y, mo, d, h, mi, s)
+    except ValueError:
+        return None
+
+
+def test_date_parsing_and_trimming_match_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(11)
+    pieces = ["2021-03-31 00:00", "2021-02-29 10:00", "2020-02-29 23:59:59", "1999-12-31 24:00",
+              "2021-13-01 00:00", "2021-1-01 00:00", "", " ", "\t", "\n", "x", ":00", ":60", "0001-01-01 00:00"]
+
+    def one():
+        text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 2)))
+        return None if rng.random() < 0.05 else rng.choice(["", " ", "  "]) + text + rng.choice(["", " ", "\t"])
+
+    texts = [one() for _ in range(3000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    got = df.select("i", parse_minute_or_second(F.col("t")).alias("p"), strip_ws(F.col("t")).alias("s")).collect()
+    for r in got:
+        t = texts[r.i]
+        assert r.p == _python_parse(t), t
+        assert r.s == (None if t is None else t.strip(" \t\n\r\f\v")), t
