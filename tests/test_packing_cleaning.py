@@ -124,3 +124,23 @@ def test_date_parsing_and_trimming_match_python_on_random_text(spark):
         t = texts[r.i]
         assert r.p == _python_parse(t), t
         assert r.s == (None if t is None else t.strip(" \t\n\r\f\v")), t
+
+
+def test_pii_detectors_match_python_on_random_text(spark):
+    import random
+    import re
+
+    from leadlab.functions.text import email_like, phone_like
+
+    rng = random.Random(5)
+    # Made-up fragments of contact details and free text.
+    pieces = ["a", "Z", "7", "12345", "+65", " ", "-", "(", ")", "@", ".", "com", "co", "x_y", "%", "+", "é", "\n", ".c"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 8))) for _ in range(3000)] + [None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    rows = df.select("i", email_like(F.col("t")).alias("e"), phone_like(F.col("t")).alias("p")).collect()
+    email = re.compile(r"[a-z0-9._%+\-]+@[a-z0-9._%+\-]+\.[a-z]{2,}", re.IGNORECASE | re.ASCII)
+    for r in rows:
+        t = texts[r.i]
+        want_e = t is not None and email.search(t.strip(" ")) is not None
+        want_p = t is not None and re.fullmatch(r"[0-9 +\-()]+", t) is not None and sum(c.isdigit() for c in t) >= 7
+        assert (r.e, r.p) == (want_e, want_p), repr(t)
