@@ -29,12 +29,17 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.data_dir or not args.out_dir:
         parser.error("DATA_DIR and OUT_DIR are required")
-    spark = SparkSession.builder.appName(f"leadlab-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
-    if args.format == "csv":
-        csv_sink(result, args.out_dir)
-    else:
-        result.write.mode("overwrite").parquet(args.out_dir)
+    active = SparkSession.getActiveSession()
+    spark = active or SparkSession.builder.appName(f"leadlab-{args.job}").getOrCreate()
+    try:
+        result = jobs[args.job](spark, args.data_dir)
+        if args.format == "csv":
+            csv_sink(result, args.out_dir)
+        else:
+            result.write.mode("overwrite").parquet(args.out_dir)
+    finally:
+        if active is None:
+            spark.stop()
 
 
 if __name__ == "__main__":
