@@ -30,9 +30,36 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_made: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path below the shared folder for one job run."""
-    return f"{shared_dir(spark)}/leadlab/{name}-{uuid.uuid4().hex}"
+    """A new, unique folder path below the shared folder for one job run.
+
+    The path is remembered so that ``release_scratch`` can remove it once
+    the caller no longer reads the job's result.
+    """
+    path = f"{shared_dir(spark)}/leadlab/{name}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the scratch folders this process's jobs created; return how many existed.
+
+    Only paths handed out by ``scratch_path`` in this process are touched.
+    Call it when the DataFrames read from them are no longer needed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _made:
+        p = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            fs.delete(p, True)
+            removed += 1
+    return removed
 
 
 @contextmanager

@@ -34,6 +34,9 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="leadlab-tests-"))
     yield session
+    from leadlab.session import release_scratch
+
+    release_scratch(session)
 
 
 @pytest.fixture(scope="session")

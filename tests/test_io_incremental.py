@@ -143,3 +143,18 @@ def test_scheduled_runs_are_idempotent(spark, sf0001, tmp_path):
     a = sorted(tuple(r.asDict().items()) for r in upsert_lead_table(spark, sf0001, upsert).drop("fields").collect())
     b = sorted(tuple(r.asDict().items()) for r in upsert_lead_table(spark, sf0001, upsert).drop("fields").collect())
     assert a == b
+
+
+def test_release_scratch_removes_only_what_jobs_made(spark, sf0001, tmp_path):
+    from pathlib import Path as P
+
+    from leadlab.plans.leads import build_lead_table
+    from leadlab.session import release_scratch, scratch_path
+
+    keep = tmp_path / "keep"
+    keep.mkdir()
+    path = scratch_path(spark, "probe")
+    spark.range(3).write.parquet(path)
+    assert build_lead_table(spark, sf0001).count() > 0
+    assert release_scratch(spark) >= 2
+    assert not P(path.replace("file:", "")).exists() and keep.exists()
