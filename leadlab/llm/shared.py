@@ -1,0 +1,17 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from leadlab.session import scratch_path
+
+
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table, written once to the shared folder and read from there.
+
+    This cuts the lineage, so that lost executors cost no earlier work.
+    """
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
