@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlab.llm.tokens import Words, tokenizer_definition
-from leadlab.llm.words import slices
+from leadlab.llm.words import binaries, slices, text_bytes
 
 NONE = np.int64(1) << np.int64(62)
 PLACE = np.int64(32)
+#: Parts of words whose ids an encoder remembers, some 100 MB. Beyond it the memory starts anew.
+MOST_PARTS = 600_000
 
 
 def byte_letters() -> list[str]:
@@ -53,7 +55,8 @@ class Encoder:
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.special_parts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.parts = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        self.parts = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}") + "| ")
+        self._forget()
         names = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self.special.items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
 
@@ -63,19 +66,23 @@ class Encoder:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.ranks[at], NONE)
 
-    def _merge(self, parts: list[bytes], size: int) -> list[np.ndarray]:
+    def _leaf(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        rank = self._rank(left, right)
+        return np.where(rank < NONE, rank << PLACE | place, NONE)
+
+    def _merge(self, parts: list[bytes], size: int) -> list[bytes]:
         """The ids of parts of at most size bytes."""
         n, lengths = len(parts), np.array([len(p) for p in parts])
         data = np.frombuffer(b"".join(p.ljust(size, b"\0") for p in parts), np.uint8).reshape(n, size)
-        places = np.arange(size)
+        places, levels = np.arange(size), size.bit_length() - 1
         ids = np.full((n, size + 2), -1)
         ids[:, 1:-1] = np.where(places < lengths[:, None] - 1, self.inner[data], np.where(places == lengths[:, None] - 1, self.last[data], -1))
         after, before = np.tile(np.arange(1, size + 3), (n, 1)), np.tile(np.arange(-1, size + 1), (n, 1))
         tree = np.full((n, 2 * size), NONE)
-        rank = self._rank(ids[:, 1:-1], ids[:, 2:])
-        tree[:, size:] = np.where(rank < NONE, rank << PLACE | places + 1, NONE)
-        for node in range(size - 1, 0, -1):
-            tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
+        tree[:, size:] = self._leaf(ids[:, 1:-1], ids[:, 2:], places + 1)
+        for level in range(levels - 1, -1, -1):
+            tree[:, 1 << level : 2 << level] = tree[:, 2 << level : 4 << level].reshape(n, -1, 2).min(axis=2)
+        flat = tree.reshape(-1)
         word = np.flatnonzero(tree[:, 1] < NONE)
         while len(word):
             top = tree[word, 1]
@@ -85,34 +92,47 @@ class Encoder:
             new = self.merged[top >> PLACE]
             ids[word, left], ids[word, right] = new, -1
             after[word, left], before[word, beyond] = beyond, left
-            for place, value in ((right, NONE), (left, self._rank(new, ids[word, beyond])), (previous, self._rank(ids[word, previous], new))):
-                inside = place > 0
-                own, node = word[inside], place[inside] - 1 + size
-                value = np.broadcast_to(value, word.shape)[inside]
-                tree[own, node] = np.where(value < NONE, value << PLACE | place[inside], NONE)
-                for _ in range(size.bit_length() - 1):
-                    node >>= 1
-                    tree[own, node] = np.minimum(tree[own, 2 * node], tree[own, 2 * node + 1])
-            word = word[tree[word, 1] < NONE]
-        return [row[row >= 0] for row in ids]
-
-    def encode(self, words: list[str]) -> list[bytes]:
-        """The ids of each string."""
-        split: list[list[str | int]] = []
-        for word in words:
-            pieces = self.special_parts.split(word) if self.special_parts else [word]
-            split.append([x for k, piece in enumerate(pieces) for x in (
-                [self.special[piece]] if k % 2 else self.parts.findall("".join(c.lower() for c in unicodedata.normalize("NFC", piece))))])
+            changed = self._leaf(new, ids[word, beyond], left)
+            earlier = np.where(previous > 0, self._leaf(ids[word, previous], new, previous), changed)
+            node = np.concatenate([left, right, np.where(previous > 0, previous, left)]) - 1 + size
+            base = np.tile(word * (2 * size), 3)
+            flat[base + node] = np.concatenate([changed, np.full(len(word), NONE), earlier])
+            for _ in range(levels):
+                node >>= 1
+                child = base + 2 * node
+                flat[base + node] = np.minimum(flat[child], flat[child + 1])
+            word = word[flat[word * (2 * size) + 1] < NONE]
+        kept = ids >= 0
+        whole, ends = ids[kept].astype("<u4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        return [whole[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _parts(self, text: str) -> list[str]:
+        """Special tokens, lower-case runs of letters, single digits, runs of signs, and the spaces between words."""
+        pieces = self.special_parts.split(text) if any(s in text for s in self.special) else [text]
+        return [part for k, piece in enumerate(pieces) for part in (
+            [piece] if k % 2 else self.parts.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()))]
+
+    def _forget(self) -> None:
+        self.known = {s: i.to_bytes(4, "little") for s, i in self.special.items()} | {" ": b""}
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        parts = self._parts(b" ".join(words).decode())
+        new = set(parts).difference(self.known)
+        if len(self.known) + len(new) > MOST_PARTS:
+            self._forget()
+            new = set(parts).difference(self.known)
         sizes: dict[int, list[str]] = {}
-        for part in {x for own in split for x in own if isinstance(x, str)}:
+        for part in new:
             sizes.setdefault(1 << (len(part.encode()) - 1).bit_length(), []).append(part)
-        done: dict[str | int, bytes] = {i: i.to_bytes(4, "little") for i in self.special.values()}
-        for size, parts in sizes.items():
-            step = max(1, (1 << 19) // size)
-            for k in range(0, len(parts), step):
-                own = parts[k : k + step]
-                done.update(zip(own, (ids.astype("<u4").tobytes() for ids in self._merge([p.encode() for p in own], size))))
-        return [b"".join(done[x] for x in own) for own in split]
+        for size, same in sizes.items():
+            step = max(1, (1 << 18) // size)
+            for k in range(0, len(same), step):
+                own = same[k : k + step]
+                self.known.update(zip(own, self._merge([p.encode() for p in own], size)))
+        ids = list(map(self.known.__getitem__, parts))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        return np.frombuffer(b"".join(ids), "<u4"), np.bincount(np.cumsum(lengths == 0), lengths, len(words)).astype(np.int64)
 
     def decode(self, ids: bytes) -> str:
         """The tokens as the vocabulary writes them, with a space between; the file names no other way to join them."""
@@ -120,17 +140,17 @@ class Encoder:
 
 
 @cache
-def _encoder(definition: str) -> tuple[Encoder, Words]:
-    encoder = Encoder(definition)
-    return encoder, Words(encoder.encode)
+def encoder(definition: str) -> tuple[Encoder, Words]:
+    one = Encoder(definition)
+    return one, Words(one.encode)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    words = _encoder(definition)[1]
-    for batch in slices(batches, "text", 2 << 20):
+    words = encoder(definition)[1]
+    for batch in slices(batches, "text", 8 << 20):
         names = [n for n in batch.schema.names if n != "text"]
-        ids = words.ids(batch.column("text").cast(pa.large_binary()).to_pylist())
-        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(ids, pa.binary())], [*names, "ids"])
+        ids, ends = words.ids(*text_bytes(batch.column("text")))
+        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), binaries(ids, 4 * ends)], [*names, "ids"])
 
 
 def encoded(docs: DataFrame, definition: str) -> DataFrame:
@@ -147,8 +167,8 @@ def decoded(ids: str | Column, definition: str) -> Column:
     """The text of a column of ids; null stays null."""
     @F.arrow_udf("string")
     def of(column: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)[0]
-        return pa.array([None if x is None else encoder.decode(x) for x in column.to_pylist()], pa.string())
+        one = encoder(definition)[0]
+        return pa.array([None if x is None else one.decode(x) for x in column.to_pylist()], pa.string())
 
     return of(ids)
 

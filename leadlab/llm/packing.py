@@ -9,29 +9,16 @@ no padding.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlab.llm.tokens import Words, tokenizer_definition
-from leadlab.llm.words import slices
-
-
-@cache
-def _words(definition: str) -> Words:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(words: list[str]) -> list[bytes]:
-        return [np.array(one.ids, "<u4").tobytes() for k in range(0, len(words), 10_000) for one in tokenizer.encode_batch_fast(words[k : k + 10_000], add_special_tokens=False)]
-
-    return Words(encode)
+from leadlab.llm.bpe import encoder
+from leadlab.llm.tokens import tokenizer_definition
+from leadlab.llm.words import binaries, slices, text_bytes
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -41,21 +28,18 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], definition: str, longest: int, end: int) -> Iterator[pa.RecordBatch]:
-    words, last = _words(definition), np.array([end], "<u4").tobytes()
-    for batch in slices(batches, "text", 2 << 20):
-        row, start, length, total, pieces = [], [], [], [], []
-        for i, ids in enumerate(words.ids(batch.column("text").cast(pa.large_binary()).to_pylist())):
-            ids += last
-            at = 0
-            for size in piece_lengths(len(ids) // 4, longest):
-                row.append(i)
-                start.append(at)
-                length.append(size)
-                total.append(len(ids) // 4)
-                pieces.append(ids[4 * at : 4 * (at + size)])
-                at += size
+    words = encoder(definition)[1]
+    for batch in slices(batches, "text", 8 << 20):
+        ids, ends = words.ids(*text_bytes(batch.column("text")))
+        ids = np.insert(ids, ends, end)
+        total = np.diff(ends, prepend=0) + 1
+        lengths = [piece_lengths(n, longest) for n in total.tolist()]
+        row = np.repeat(np.arange(batch.num_rows), [len(x) for x in lengths])
+        length = np.array([n for x in lengths for n in x], np.int64)
+        stop = np.cumsum(length)
+        start = stop - length - (np.cumsum(total) - total)[row]
         names = [n for n in batch.schema.names if n != "text"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(n).take(pa.array(row, pa.int64())) for n in names), *(pa.array(x, pa.int64()) for x in (start, length, total)), pa.array(pieces, pa.binary())], [*names, *MADE])
+        yield pa.RecordBatch.from_arrays([*(batch.column(n).take(pa.array(row)) for n in names), *(pa.array(x) for x in (start, length, total[row])), binaries(ids, 4 * stop)], [*names, *MADE])
 
 
 MADE = ("start", "length", "doc_tokens", "ids")

@@ -10,26 +10,49 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
+
+from leadlab.llm.words import located_words
+
 #: Words that a process remembers; they take some 100 MB. Beyond it the memory starts anew.
-MOST_WORDS = 400_000
+MOST_WORDS = 2_000_000
 
 
 class Words:
-    """encode_new gives the ids of new words, as unsigned 32-bit little-endian numbers."""
-
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
-        self.encode_new, self.known = encode_new, {}
-
-    def ids(self, texts: list[bytes | None]) -> list[bytes]:
-        """Each text's ids; none for null."""
-        split = [(text or b"").split() for text in texts]
-        known = self.known
-        new = list(set().union(*split).difference(known))
-        if len(known) + len(new) > MOST_WORDS:
-            known.clear()
-            new = list(set().union(*split))
-        known.update(zip(new, self.encode_new([word.decode() for word in new])))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+    """encode gives the ids of words, one after the other, and how many each has."""
+
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.start, self.count, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        tokens, count = self.encode(words)
+        start = np.cumsum(count) - count + len(self.tokens)
+        order = np.argsort(both := np.concatenate([self.hashes, hashes]), kind="stable")
+        self.hashes, self.start, self.count = both[order], np.concatenate([self.start, start])[order], np.concatenate([self.count, count])[order]
+        self.tokens = np.concatenate([self.tokens, tokens])
+
+    def ids(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of texts as text_bytes gives them, and where each text's ids end."""
+        hashes, where = located_words(data, at)
+        different, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(different) > MOST_WORDS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(different, self.hashes, assume_unique=True))
+        if len(new):
+            begin = where[first[new]]
+            end = np.append(where, len(data))[first[new] + 1]
+            end = np.minimum(end, at[np.searchsorted(at, begin, "right")])
+            whole = data.tobytes()
+            self._learn(different[new], [whole[a:b].rstrip() for a, b in zip(begin.tolist(), end.tolist())])
+        entry = np.searchsorted(self.hashes, different)[place]
+        count = self.count[entry]
+        ends = np.cumsum(count)
+        steps = np.repeat(self.start[entry] - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)
+        return self.tokens[steps], np.append(0, ends)[np.searchsorted(where, at[1:])]
 
 
 def tokenizer_definition(path: str | None = None) -> str:

@@ -56,6 +56,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
+def binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column whose values follow each other in data, up to these bytes; the inverse of text_bytes."""
+    edges = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int, most_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """The same rows in order, in slices whose texts take about most_bytes at most (a longer text comes alone)."""
     for batch in batches:
@@ -84,7 +90,13 @@ def _cut(data: np.ndarray, at: np.ndarray, start: int) -> int:
 
 
 def word_hashes(data: np.ndarray, at: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of all texts, and the index of each text's first word (one more entry than texts).
+    """A hash for each word of all texts, and the index of each text's first word (one more entry than texts)."""
+    hashes, where = located_words(data, at, fold_case)
+    return hashes, np.searchsorted(where, at)
+
+
+def located_words(data: np.ndarray, at: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of all texts, and the word's first byte.
 
     fold_case: read A-Z as a-z.
     """
@@ -106,8 +118,8 @@ def word_hashes(data: np.ndarray, at: np.ndarray, fold_case: bool = False) -> tu
             where.append(begin + start)
         start = stop
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(where), at)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(hashes), np.concatenate(where)
 
 
 def rolling(hashes: np.ndarray, length: int) -> np.ndarray:
