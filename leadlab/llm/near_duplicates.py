@@ -176,3 +176,18 @@ def near_duplicate_documents(spark, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents, on three-word shingles with a likeness of 0.85 or more."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return near_duplicates(docs, words=3, percent=85).drop("text_key")
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """docs without near-duplicates: of each group of similar texts, the one with the smallest doc_id stays.
+
+    Texts without words, null ones too, are in no group and stay. A row that
+    occurs several times with the same doc_id and text stays once. All
+    columns are kept; docs needs doc_id and text.
+    """
+    groups = near_duplicates(docs, words, percent).where("kept")
+    alone = groups.where("n_shingles = 0").select("doc_id", "text_key")
+    chosen = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min("text_key").alias("text_key")).select(F.col("component_id").alias("doc_id"), "text_key")
+    chosen = alone.distinct().unionByName(chosen).select(F.col("doc_id").alias("_chosen_id"), F.col("text_key").alias("_text_key"))
+    keyed = docs.withColumn("_text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+    return keyed.join(chosen, "_text_key").where("doc_id <=> _chosen_id").dropDuplicates(["_text_key", "doc_id"]).select(docs.columns)

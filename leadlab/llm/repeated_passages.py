@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlab.llm.numbers import long, short
 from leadlab.llm.words import slices, text_bytes, windows, word_hashes
 
 #: Text whose windows are compared in memory before anything is sent.
@@ -55,8 +56,8 @@ def _ask(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterat
         once = new & np.append(new[1:], True)
         name = hashlib.md5(b"".join(keys)).digest()
         twice = np.sort(begin[order[~once]])
-        long = np.flatnonzero(np.diff(first) >= length)
-        rows = [(int.from_bytes(name[:4], "little") % buckets, name, None, _packed(np.diff(twice, prepend=0), "<u4"), b"".join(keys[i] for i in long), _packed(first[long], "<u8"))]
+        able = np.flatnonzero(np.diff(first) >= length)
+        rows = [(int.from_bytes(name[:4], "little") % buckets, name, None, _packed(np.diff(twice, prepend=0), "<u4"), b"".join(keys[i] for i in able), _packed(first[able], "<u8"))]
         single = np.zeros(len(found), bool)
         single[order[once]] = True
         begin, found = np.concatenate([begin[single], np.full((new & ~once).sum(), -1)]), np.concatenate([found[single], ranked[new & ~once]])
@@ -67,27 +68,13 @@ def _ask(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterat
             if edges[k] < edges[k + 1]:
                 own = order[edges[k] : edges[k + 1]]
                 asked = begin[own] >= 0
-                rows.append((k, name, _packed(found[own], "<u8"), _gaps(begin[own[asked]]), None, None))
+                rows.append((k, name, _packed(found[own], "<u8"), short(np.diff(begin[own[asked]], prepend=0)), None, None))
         yield pa.RecordBatch.from_pylist([dict(zip(ASKED.names, row)) for row in rows], ASKED)
 
 
 ASKED = pa.schema([("bucket", pa.int64()), ("slice", pa.binary()), ("hashes", pa.binary()), ("places", pa.binary()), ("texts", pa.binary()), ("starts", pa.binary())])
 
 
-def _gaps(places: np.ndarray) -> bytes:
-    """Rising numbers as gaps of one byte; 255 adds 255 and goes on."""
-    gaps = np.diff(places, prepend=0)
-    more = gaps // 255
-    out = np.full(len(gaps) + int(more.sum()), 255, np.uint8)
-    out[np.cumsum(more + 1) - 1] = gaps % 255
-    return out.tobytes()
-
-
-def _places(gaps: bytes) -> np.ndarray:
-    steps = np.frombuffer(gaps, np.uint8)
-    return np.cumsum(steps, dtype=np.int64)[steps < 255]
-
-
 def _answer(table: pa.Table) -> pa.Table:
     """For each slice's row of one bucket, the places of windows that another slice has; other rows as they are."""
     rows = table.select(["slice", "hashes", "places", "texts", "starts"]).to_pylist()
@@ -101,7 +88,7 @@ def _answer(table: pa.Table) -> pa.Table:
             hit = repeated[np.minimum(np.searchsorted(repeated, found), len(repeated) - 1)] == found
         start = 0
         for row in asked:
-            places = _places(row["places"])
+            places = np.cumsum(long(row["places"]))
             row["places"] = _packed(np.diff(places[hit[start : start + len(places)]], prepend=0), "<u4")
             start += len(row["hashes"]) // 8
     return pa.Table.from_pylist([row for row in rows if row["places"] or row["texts"]], ANSWERED)
