@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Amounts are summed as whole millionths of a currency unit.
-MICROS = 1_000_000
-
-
-def micros(c: Column) -> Column:
-    """An amount as a whole number of millionths (rounded half up)."""
-    return F.round(c * F.lit(MICROS)).cast("bigint")
-
 
 def money_sum(c: Column) -> Column:
-    """Sum of amounts, exact to a millionth and the same in any row order or partitioning.
+    """Sum of amounts, the same in any row order or partitioning.
 
-    A sum of doubles depends on the order of the additions, so a re-run or
-    another engine could differ in the last digits; integer millionths add
-    exactly. Null amounts are skipped; no amount at all gives null.
+    A sum of doubles depends on the order of the additions, so a re-run could
+    differ in the last digits. Amounts are therefore added as decimals with 18
+    places, more than a double of a cent or more holds. Null amounts are
+    skipped; no amount at all gives null.
     """
-    return F.sum(micros(c)) / F.lit(float(MICROS))
+    return F.sum(c.cast("decimal(38,18)")).cast("double")

@@ -26,6 +26,17 @@ _CORRUPT = {"columnNameOfCorruptRecord": "_bad"}
 REASONS = ("null", "bad_json", "bad_envelope", "no_step1", "repeated_id")
 
 
+def one_object(text: str) -> str:
+    """SQL for the JSON object that the SQL expression ``text`` holds, as a variant; null unless it is exactly one object.
+
+    Read as the only element of an array, blank text, text after the object,
+    a second object, single quotes and NaN all fail.
+    """
+    return (f"transform(array(try_parse_json(concat('[', {text}, ']'))), v -> CASE WHEN "
+            f"startswith(schema_of_variant(try_variant_get(v, '$[0]', 'variant')), 'OBJECT') "
+            f"AND try_variant_get(v, '$[1]', 'variant') IS NULL THEN try_variant_get(v, '$[0]', 'variant') END)[0]")
+
+
 def decode_envelope(df: DataFrame, col: str = "data1", prefix: str = "_p") -> DataFrame:
     """Add ``form_storage_id``, ``step1`` and ``payload_error`` to ``df``.
 
@@ -45,10 +56,10 @@ def decode_envelope(df: DataFrame, col: str = "data1", prefix: str = "_p") -> Da
         f"{prefix}_etype", f"{prefix}_inner",
     )
     data = f"`{col}`"
-    out = df.selectExpr("*", f"try_parse_json({data}) AS {env}")
+    out = df.selectExpr("*", f"{one_object(data)} AS {env}")
     out = out.selectExpr(
         "*",
-        f"schema_of_variant({env}) AS {etype}",
+        f"{env} IS NOT NULL AS {etype}",
         f"try_cast(try_variant_get({env}, '$.formStorageId', 'string') AS BIGINT) AS {fsid}",
         f"try_variant_get({env}, '$.content', 'string') AS {content}",
         f"schema_of_variant(try_variant_get({env}, '$.content', 'variant')) AS {ctype}",
@@ -58,10 +69,10 @@ def decode_envelope(df: DataFrame, col: str = "data1", prefix: str = "_p") -> Da
     steps = f"{inner}.step1"
     reason = f"""CASE
         WHEN {data} IS NULL THEN 'null'
-        WHEN {etype} IS NULL OR NOT startswith({etype}, 'OBJECT') THEN 'bad_json'
+        WHEN NOT {etype} THEN 'bad_json'
         WHEN {fsid} IS NULL OR {ctype} IS NULL OR {ctype} <> 'STRING' THEN 'bad_envelope'
-        WHEN {inner} IS NULL OR ({inner}._bad IS NOT NULL AND json_object_keys({content}) IS NULL) THEN 'bad_envelope'
-        WHEN {steps} IS NULL OR {inner}._bad IS NOT NULL
+        WHEN {one_object(content)} IS NULL THEN 'bad_envelope'
+        WHEN {inner} IS NULL OR {steps} IS NULL OR {inner}._bad IS NOT NULL
              OR exists({steps}, x -> x IS NULL OR x.id IS NULL) THEN 'no_step1'
         WHEN size(array_distinct(transform({steps}, x -> x.id))) < size({steps}) THEN 'repeated_id'
     END"""
@@ -124,17 +135,10 @@ def value_of(steps: str | Column, field_id: str) -> Column:
     return F.get(hit, 0)["value"]
 
 
-def field_ids(df: DataFrame, steps: str = "step1", limit: int = 1000) -> list[str]:
-    """The distinct field ids of all submissions, in code-point order.
-
-    The list becomes columns, so it is refused rather than cut when there are
-    more than ``limit`` ids: a column per id would then be the wrong shape.
-    """
-    ids = (df.select(F.explode(F.col(steps)["id"]).alias("id")).where(F.col("id").isNotNull())
-           .distinct().orderBy("id").limit(limit + 1).collect())
-    if len(ids) > limit:
-        raise ValueError(f"more than {limit} distinct field ids; pass the fields to unpack")
-    return [r.id for r in ids]
+def field_ids(df: DataFrame, steps: str = "step1") -> list[str]:
+    """The distinct field ids of all submissions, in code-point order."""
+    ids = df.select(F.explode(F.col(steps)["id"]).alias("id")).where(F.col("id").isNotNull()).distinct().orderBy("id")
+    return [r.id for r in ids.collect()]
 
 
 def unpack_fields(df: DataFrame, steps: str = "step1", fields: list[str] | None = None,

@@ -69,13 +69,11 @@ def phone_like(c: Column) -> Column:
     return F.coalesce(c.rlike(PHONE_CHARS) & (digits >= 7), F.lit(False))
 
 
-def distinct_key(c: Column, inline_chars: int = 64) -> Column:
-    """A compact stand-in for text in distinct counts: short text as itself,
-    long text as its SHA-256 digest (each tagged, so the two never meet).
+def distinct_key(c: Column) -> Column:
+    """A compact stand-in for text in distinct counts: its SHA-256 digest.
 
     Distinct steps shuffle their values; free text of many kilobytes then
-    travels as 66 characters. Two texts share a key only if they are equal
-    or their SHA-256 digests collide.
+    travels as 64 characters. Two texts share a key only if they are equal
+    or their digests collide.
     """
-    return F.when(F.length(c) <= inline_chars, F.concat(F.lit("v:"), c)).otherwise(
-        F.concat(F.lit("h:"), F.sha2(c, 256)))
+    return F.sha2(c, 256)

@@ -7,6 +7,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlab.functions.payload import one_object
+
 
 def pack_json(text_map: Column, text_fields: dict[str, Column], number_fields: dict[str, Column]) -> Column:
     """One JSON object holding a map's entries, named text values and numbers.
@@ -55,7 +57,7 @@ def expand_packed(df: DataFrame, col: str, text_fields: Sequence[str], number_fi
     schema = ", ".join([f"`{f}` string" for f in list(text_fields) + list(number_fields)] + ["_bad string"])
     parsed = df.withColumn("_packed", F.from_json(F.col(col), schema, {"columnNameOfCorruptRecord": "_bad"}))
     cols = [F.col(f"`{c}`") for c in df.columns if c not in set(text_fields) | set(number_fields.values())]
-    bad = F.col("_packed").isNull() | F.col("_packed._bad").isNotNull()
+    bad = F.expr(f"{one_object(f'`{col}`')} IS NULL")
     out = [F.when(~bad, F.col("_packed").getField(f)).alias(f) for f in text_fields]
     out += [F.when(~bad, F.col("_packed").getField(f)).try_cast("bigint").alias(o) for f, o in number_fields.items()]
     if bad_col:

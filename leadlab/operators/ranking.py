@@ -5,33 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlab.operators.relational import BROADCAST_ROWS
 from leadlab.session import shared_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def rank_by(df: DataFrame, col: str, out: str, max_local_rows: int = BROADCAST_ROWS,
-            rows_at_most: int | None = None) -> DataFrame:
+def rank_by(df: DataFrame, col: str, out: str) -> DataFrame:
     """``df`` with ``out`` = SQL ``rank()`` by ascending ``col``: 1 + the number
     of rows with a strictly lower value. Rows whose value is null get null.
 
-    A count decides how. Up to ``max_local_rows`` ranked rows (a proven
-    bound) go through one ordered window. Beyond it, Spark range-partitions
-    and sorts the rows, which keeps equal values in one partition; the sorted
+    Spark range-partitions and sorts the rows, which keeps equal values in one partition; the sorted
     table is checkpointed to the shared folder so that its partitions stay
     fixed; each row's rank is its partition's offset (rows in earlier
     partitions) plus its rank inside the partition, and only one row per
-    partition meets in one place. A caller that already knows an upper
-    bound on the rows (``rows_at_most``) spares the count.
+    partition meets in one place.
     """
     ranked_rows = df.where(F.col(col).isNotNull())
     rest = df.where(F.col(col).isNull()).withColumn(out, F.lit(None).cast("bigint"))
-    if rows_at_most is None:
-        rows_at_most = ranked_rows.limit(max_local_rows + 1).count()
-    if rows_at_most <= max_local_rows:
-        ranked = ranked_rows.withColumn(out, F.rank().over(Window.orderBy(col)).cast("bigint"))
-        return ranked.unionByName(rest)
     shared_dir(df.sparkSession)
     ordered = ranked_rows.orderBy(col).checkpoint(eager=True)
     part = ordered.withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _POSITION_BITS))

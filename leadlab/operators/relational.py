@@ -80,30 +80,14 @@ def blackout(df: DataFrame, col: str, lo: str, hi: str) -> DataFrame:
     return df.where((c < ts(lo)) | (c > ts(hi)))
 
 
-# Largest number of rows a join side may have to be broadcast: a few
-# hundred megabytes of hash table for narrow key rows.
-BROADCAST_ROWS = 2_000_000
-
-
-def sized_for_join(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``side`` with a broadcast hint if counting it proves it small, else unchanged.
-
-    The count is one pass over the (small, column-pruned) side. Beyond the
-    bound the join is left to Spark's sort-merge join, whose adaptive skew
-    handling splits a key that holds a large share of the other side.
-    """
-    return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
-
-
-def semi_join(df: DataFrame, parent: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def semi_join(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``parent`` (an ``IN`` subquery).
 
     Each row is kept at most once however often the key repeats in the
-    parent. The parent's keys are broadcast when their count proves them
-    small, so a hot key of ``df`` never meets a shuffle; otherwise the join
-    sort-merges and adaptive execution splits the hot key.
+    parent. Spark broadcasts the keys if their measured size allows it;
+    otherwise the join sort-merges and adaptive execution splits a hot key.
     """
-    keys = sized_for_join(parent.select(key).where(F.col(key).isNotNull()), max_broadcast_rows)
+    keys = parent.select(key).where(F.col(key).isNotNull())
     joined = df.join(keys, key, "left_semi")
     return joined.select(*[_quoted(c) for c in df.columns])
 

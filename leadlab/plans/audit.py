@@ -18,7 +18,7 @@ from leadlab.functions.dates import ts
 from leadlab.functions.payload import decode_envelope
 from leadlab.functions.text import contains_any_literal, distinct_key, email_like, phone_like
 from leadlab.operators.relational import (
-    drop_fields, filter_between, filter_equals, filter_since, semi_join, sized_for_join,
+    drop_fields, filter_between, filter_equals, filter_since, semi_join,
 )
 from leadlab.session import scratch_path
 from leadlab.sources.tables import read_audit, read_campaigns, read_state
@@ -65,7 +65,7 @@ def with_state_created(audit: DataFrame, state: DataFrame, lo: str | None, hi: s
     audit row at most once.
     """
     s = states_created_between(state, lo, hi).select("state_id", F.col("createDate").alias("state_created"))
-    return audit.where(F.col("state_id").isNotNull()).join(sized_for_join(s), "state_id", "inner")
+    return audit.where(F.col("state_id").isNotNull()).join(s, "state_id", "inner")
 
 
 def top_spend_campaigns(campaigns: DataFrame, k: int = 2) -> list[str]:
@@ -88,12 +88,9 @@ def matched_needles(audit: DataFrame, needles: Sequence[str]) -> DataFrame:
 def orphans(audit: DataFrame, state: DataFrame) -> DataFrame:
     """Audit rows whose ``state_id`` is null or names no process instance."""
     a = audit.select("audit_id", "state_id", "field2")
-    known = sized_for_join(state.select("state_id").where(F.col("state_id").isNotNull()))
-    no_state = a.where(F.col("state_id").isNotNull()).join(known, "state_id", "left_anti")
-    null_state = a.where(F.col("state_id").isNull())
-    return (null_state.withColumn("reason", F.lit("null_state"))
-            .unionByName(no_state.withColumn("reason", F.lit("no_state")))
-            .select("audit_id", "state_id", "field2", "reason"))
+    reason = F.when(F.col("state_id").isNull(), "null_state").otherwise("no_state")
+    return a.join(state.select("state_id"), "state_id", "left_anti").select(
+        "audit_id", "state_id", "field2", reason.alias("reason"))
 
 
 def repeated(audit: DataFrame) -> DataFrame:
@@ -216,15 +213,15 @@ def repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_error_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the audit rows whose payload cannot be decoded, with the reason, and return them."""
     out = out_dir or scratch_path(spark, "payload_quarantine")
-    payload_errors(read_audit(spark, data_dir, spread_out=True)).write.mode("overwrite").parquet(out)
+    payload_errors(read_audit(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def form_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form field id per form, with how often it is carried, filled and how varied it is."""
-    return field_inventory(read_audit(spark, data_dir, spread_out=True))
+    return field_inventory(read_audit(spark, data_dir))
 
 
 def pii_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form fields holding e-mail-like or phone-like values, and whether the deny-list removes them."""
-    return pii_scan(read_audit(spark, data_dir, spread_out=True))
+    return pii_scan(read_audit(spark, data_dir))

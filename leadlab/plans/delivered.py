@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlab.functions.payload import one_object
 from leadlab import config
 from leadlab.functions.dates import parse_minute_or_second
 from leadlab.functions.text import blank_to_null, is_blank, strip_ws
@@ -38,8 +39,7 @@ def split_packed(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(rows whose data1 is a JSON object, the rest)``, values untouched."""
     flagged = sales.withColumn(
         "_not_object",
-        F.from_json(F.col("data1"), "_bad string", {"columnNameOfCorruptRecord": "_bad"})._bad.isNotNull()
-        | F.col("data1").isNull())
+        F.expr(f"{one_object('data1')} IS NULL"))
     good = flagged.where(~F.col("_not_object")).drop("_not_object")
     bad = flagged.where(F.col("_not_object")).drop("_not_object")
     return good, bad

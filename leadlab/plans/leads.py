@@ -97,7 +97,7 @@ def campaign_rollup_of(leads: DataFrame, cutoff: str = config.COHORT_CUTOFF,
     real = leads.where(F.col("utm_campaign_8").isNotNull() & ~F.col("utm_campaign_8").isin(list(junk)))
     agg = real.groupBy("utm_campaign_8").agg(
         F.min("createDate").alias("start_date"),
-        F.count("VisitorId").alias("lead_count"),
+        F.count(F.lit(1)).alias("lead_count"),
     )
     return agg.withColumn("cohort", split_at("start_date", cutoff))
 
@@ -166,7 +166,7 @@ def build_lead_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     neither holds a denied field or an address.
     """
     out = out_dir or scratch_path(spark, "lead_table")
-    write_lead_table(read_audit(spark, data_dir, spread_out=True), read_state(spark, data_dir), out,
+    write_lead_table(read_audit(spark, data_dir), read_state(spark, data_dir), out,
                      quarantine=quarantine)
     return spark.read.schema(LEAD_SCHEMA).parquet(f"{out}/leads")
 
@@ -177,6 +177,22 @@ def leads_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_lead_table(spark, data_dir, quarantine=False)
 
 
+def campaign_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id, times and campaign id of every lead, straight from the audit rows.
+
+    Jobs that need no form fields and no visitor codes start here: nothing is
+    ranked or written.
+    """
+    decoded = decoded_extract(read_audit(spark, data_dir), read_state(spark, data_dir))
+    return decoded.where(F.col("payload_error").isNull()).select(
+        "audit_id", "createDate", "modifiedDate", value_of("step1", config.CAMPAIGN_FIELD).alias("utm_campaign_8"))
+
+
+def sampled_leads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of ``campaign_leads``, written once, for samples that scan them several times."""
+    path = scratch_path(spark, "sampled_leads")
+    campaign_leads(spark, data_dir).select(*columns).write.parquet(path)
+    return spark.read.parquet(path)
 
 def pseudonymize_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor code of every valid lead-extract row; the address itself is dropped."""
@@ -185,44 +201,44 @@ def pseudonymize_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per real campaign: first lead, lead count and early or late cohort."""
-    return campaign_rollup_of(leads_of(spark, data_dir))
+    return campaign_rollup_of(campaign_leads(spark, data_dir))
 
 
 def campaign_spending(spark: SparkSession, data_dir: str, seed: int = config.DEFAULT_SEED,
                       out_dir: str | None = None) -> DataFrame:
     """Write and return the synthetic campaign spend table (id, start date, spend)."""
     out = out_dir or scratch_path(spark, "campaigns")
-    spend = spend_of(campaign_rollup_of(leads_of(spark, data_dir)), seed)
+    spend = spend_of(campaign_rollup_of(campaign_leads(spark, data_dir)), seed)
     spend.select("utm_campaign_8", "start_date", "amount_spent").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def campaign_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest lead time of every non-null campaign id value, junk labels included."""
-    return first_seen(leads_of(spark, data_dir), "utm_campaign_8", "createDate", "first_seen")
+    return first_seen(campaign_leads(spark, data_dir), "utm_campaign_8", "createDate", "first_seen")
 
 
 def campaign_lead_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads per non-null campaign id value, junk labels included."""
-    return count_by(leads_of(spark, data_dir), "utm_campaign_8", "VisitorId", "lead_count")
+    return count_by(campaign_leads(spark, data_dir), "utm_campaign_8", "audit_id", "lead_count")
 
 
 def campaign_cohort_split(spark: SparkSession, data_dir: str, cutoff: str = config.COHORT_CUTOFF) -> DataFrame:
     """Every campaign id value (null and junk included) with its first lead and cohort."""
-    leads = leads_of(spark, data_dir)
+    leads = campaign_leads(spark, data_dir)
     first = leads.groupBy("utm_campaign_8").agg(F.min("createDate").alias("first_lead"))
     return first.withColumn("cohort", split_at("first_lead", cutoff))
 
 
 def keep_non_junk_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads whose campaign id is null or not a junk label."""
-    leads = leads_of(spark, data_dir)
+    leads = campaign_leads(spark, data_dir)
     return leads.where(~is_in(F.col("utm_campaign_8"), config.JUNK_CAMPAIGNS)).select("audit_id", "utm_campaign_8")
 
 
 def blackout_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads outside the March 2021 blackout (a null time is removed too)."""
-    return blackout(leads_of(spark, data_dir), "createDate", *config.BLACKOUT).select("audit_id", "createDate")
+    return blackout(campaign_leads(spark, data_dir), "createDate", *config.BLACKOUT).select("audit_id", "createDate")
 
 
 def corrupt_leads(spark: SparkSession, data_dir: str, seed: int = config.DEFAULT_SEED) -> DataFrame:
@@ -238,7 +254,7 @@ def pack_lead_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_leads_exact(spark: SparkSession, data_dir: str, n: int = config.SUFFIX_ROWS,
                        seed: int = config.DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, leads) distinct leads, chosen repeatably by seeded hash."""
-    leads = leads_of(spark, data_dir).select("audit_id")
+    leads = sampled_leads(spark, data_dir, "audit_id")
     return leads.where(sample_predicate(leads, n, "audit_id", seed, "sample"))
 
 
@@ -252,7 +268,7 @@ def inject_visitor_sentinel(spark: SparkSession, data_dir: str, n: int = config.
 def inject_campaign_suffix(spark: SparkSession, data_dir: str, n: int = config.SUFFIX_ROWS,
                            suffix: str = config.SUFFIX, seed: int = config.DEFAULT_SEED) -> DataFrame:
     """Every lead, with ``suffix`` appended to the campaign id of min(n, eligible) sampled non-junk leads."""
-    leads = leads_of(spark, data_dir).select("audit_id", "utm_campaign_8")
+    leads = sampled_leads(spark, data_dir, "audit_id", "utm_campaign_8")
     eligible = ~is_in(F.col("utm_campaign_8"), config.JUNK_CAMPAIGNS)
     return inject_suffix(leads, "utm_campaign_8", suffix, n, eligible, "audit_id", seed, "suffix", "hit")
 
@@ -260,26 +276,26 @@ def inject_campaign_suffix(spark: SparkSession, data_dir: str, n: int = config.S
 def inject_blank_dates(spark: SparkSession, data_dir: str, n: int = config.BLANK_DATE_ROWS,
                        seed: int = config.DEFAULT_SEED) -> DataFrame:
     """Every lead, with both dates null in min(n, leads) sampled leads."""
-    leads = leads_of(spark, data_dir).select("audit_id", "createDate", "modifiedDate")
+    leads = sampled_leads(spark, data_dir, "audit_id", "createDate", "modifiedDate")
     return inject_blanks(leads, ["createDate", "modifiedDate"], n, "audit_id", seed, "blank_dates", "hit")
 
 
 def drop_denied_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload's fields without the 13 personal or redundant ones."""
-    d = valid_payloads(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1"))
+    d = valid_payloads(read_audit(spark, data_dir).select("audit_id", "data1"))
     return d.select("audit_id", kept_fields("step1", config.FORM_DENY).alias("fields"))
 
 
 def unpack_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload as a field map, with its sorted field ids and submission id."""
-    d = valid_payloads(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1")).select(
+    d = valid_payloads(read_audit(spark, data_dir).select("audit_id", "data1")).select(
         "audit_id", F.col("form_storage_id").alias("storageId"), fields_map("step1").alias("fields"))
     return d.withColumn("field_ids", F.array_sort(F.map_keys("fields")))
 
 
 def decode_payload_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every audit row's payload decoded into submission id and field pairs, with validity."""
-    d = decode_envelope(read_audit(spark, data_dir, spread_out=True).select("audit_id", "data1"))
+    d = decode_envelope(read_audit(spark, data_dir).select("audit_id", "data1"))
     return d.select("audit_id", "form_storage_id", "step1", F.col("payload_error").isNull().alias("valid"))
 
 
@@ -289,8 +305,9 @@ def join_back_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     k audit rows sharing a submission id give k x k rows: this reproduces
     the multiplication a naive join-back causes, for inspection.
     """
-    decoded = decoded_extract(read_audit(spark, data_dir, spread_out=True), read_state(spark, data_dir))
-    left = decoded.select("audit_id", "storageId")
+    audit, state = read_audit(spark, data_dir), read_state(spark, data_dir)
+    left = extract_leads(audit.select("audit_id", "state_id", "storageId", "field2"), state).select("audit_id", "storageId")
+    decoded = decoded_extract(audit, state)
     right = decoded.where(F.col("payload_error").isNull()).select(
         F.col("audit_id").alias("payload_audit_id"), F.col("form_storage_id").alias("_key"),
         fields_map("step1").alias("fields"))
@@ -303,7 +320,7 @@ def union_form_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     from leadlab.functions.payload import value_of
     from leadlab.operators.relational import union_by_name
 
-    audit, state = read_audit(spark, data_dir, spread_out=True), read_state(spark, data_dir)
+    audit, state = read_audit(spark, data_dir), read_state(spark, data_dir)
 
     def form(form_id: str, field: str) -> DataFrame:
         d = decoded_extract(audit, state, form_id)

@@ -15,7 +15,7 @@ from leadlab.functions.dates import parse_minute_or_second
 from leadlab.functions.money import money_sum
 from leadlab.functions.text import strip_ws
 from leadlab.operators.ranking import rank_by
-from leadlab.operators.relational import BROADCAST_ROWS, split_at
+from leadlab.operators.relational import split_at
 from leadlab.plans.delivered import clean_sales_of, origin, real_campaign
 from leadlab.sources.tables import read_campaigns, read_marketing_sales
 from leadlab.operators.packing import expand_packed
@@ -54,8 +54,7 @@ def cost_effectiveness(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     Leads are counted per campaign before the join, so the join meets one
     row per campaign on each side; campaigns without leads are kept with 0.
     ``cost_rank`` is 1 + the number of campaigns with a strictly lower cost
-    (SQL ``rank``), computed by ``rank_by`` without a single-task window
-    once the spend table is large.
+    (SQL ``rank``), computed by ``rank_by`` without a single-task window.
     """
     leads = clean.where(F.col("utm_campaign_8").isNotNull()).groupBy("utm_campaign_8").agg(
         F.count(F.lit(1)).alias("leads"))
@@ -63,9 +62,7 @@ def cost_effectiveness(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     joined = spend.join(leads, "utm_campaign_8", "left").withColumn("leads", F.coalesce("leads", F.lit(0)))
     cpl = F.when(F.col("leads") > 0, F.col("amount_spent") / F.col("leads"))
     joined = joined.withColumn("cost_per_lead", cpl)
-    # One ranked row per spend-table id at most: counting that small table bounds the window.
-    bound = campaigns.limit(BROADCAST_ROWS + 1).count()
-    ranked = rank_by(joined, "cost_per_lead", "cost_rank", rows_at_most=bound)
+    ranked = rank_by(joined, "cost_per_lead", "cost_rank")
     return ranked.select("utm_campaign_8", "start_date", "cohort", "amount_spent",
                          F.col("leads").cast("bigint").alias("leads"), "cost_per_lead", "cost_rank")
 
@@ -82,13 +79,12 @@ def cohort_totals(per_campaign: DataFrame) -> DataFrame:
 
 def unmatched(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Campaign ids with leads but no spend row, and spend rows without leads."""
-    leads = clean.where(real_campaign()).groupBy("utm_campaign_8").agg(F.count(F.lit(1)).alias("leads"))
-    spend = campaigns.select(strip_ws(F.col("utm_campaign_8")).alias("utm_campaign_8")).distinct()
-    no_spend = leads.join(spend, "utm_campaign_8", "left_anti").withColumn("side", F.lit("no_spend"))
-    ids_with_leads = clean.where(F.col("utm_campaign_8").isNotNull()).select("utm_campaign_8")
-    no_leads = spend.join(ids_with_leads, "utm_campaign_8", "left_anti").select(
-        "utm_campaign_8", F.lit(0).cast("bigint").alias("leads"), F.lit("no_leads").alias("side"))
-    return no_spend.unionByName(no_leads).select("utm_campaign_8", "side", "leads")
+    leads = clean.where(F.col("utm_campaign_8").isNotNull()).groupBy("utm_campaign_8").agg(
+        F.count(F.lit(1)).alias("leads"), F.bool_or(real_campaign()).alias("real"))
+    spend = campaigns.select(strip_ws(F.col("utm_campaign_8")).alias("utm_campaign_8")).distinct().withColumn("spent", F.lit(True))
+    both = leads.join(spend, "utm_campaign_8", "full")
+    side = F.when(F.col("leads").isNull(), "no_leads").when(F.col("spent").isNull() & F.col("real"), "no_spend")
+    return both.select("utm_campaign_8", side.alias("side"), F.coalesce("leads", F.lit(0)).alias("leads")).where("side is not null")
 
 
 def id_collisions(campaigns: DataFrame, sales: DataFrame) -> DataFrame:

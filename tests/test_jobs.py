@@ -150,3 +150,28 @@ def test_packed_leads_parse_back_to_the_lead_table(lead_rows):
         assert json.loads(p.data1) == expected
         assert (p.state_id, p.createDate, p.modifiedDate, p.storageId) == (
             r.state_id, r.createDate, r.modifiedDate, r.storageId)
+
+
+def test_amounts_are_summed_unrounded(spark):
+    from leadlab.plans.reports import spend_by_campaign
+
+    rows = [("a", "2021-01-01 00:00", 1.0123456789), ("a ", "2021-02-01 00:00", 2.0), ("b", "2021-01-01 00:00", None)]
+    found = {r.utm_campaign_8: r.amount_spent for r in spend_by_campaign(spark.createDataFrame(rows, "utm_campaign_8 string, start_date string, amount_spent double")).collect()}
+    assert found == {"a": 3.0123456789, "b": None}
+
+
+def test_rate_of_very_large_campaigns(spark):
+    from leadlab.plans.estimates import rate_fit
+
+    rows = [("early", 10_000_000_000, 4e10), ("early", 5, 20.0), ("late", 2, 16.0)]
+    found = {r.cohort: r.rate for r in rate_fit(spark.createDataFrame(rows, "cohort string, lead_count bigint, amount_spent double")).collect()}
+    assert abs(found["early"] - 4) < 1e-9 and found["late"] == 8
+
+
+def test_small_groups_are_estimated_within_five_percent(spark):
+    from pyspark.sql import functions as F
+
+    from leadlab.plans.estimates import distinct_visitors_estimate
+
+    leads = spark.range(30_000).select((F.col("id") % 2000).cast("string").alias("utm_campaign_8"), F.col("id").alias("VisitorId"))
+    assert distinct_visitors_estimate(leads).where("abs(visitors - 15) > 0.75").count() == 0

@@ -76,7 +76,8 @@ def test_field_helpers(spark):
 def test_filter_after_decode_parses_once(spark):
     df = spark.createDataFrame([(1, envelope("1", content([])))], "audit_id long, data1 string")
     plan = decode_envelope(df).where("payload_error is null")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    # One parse of the envelope and one of the content inside it.
+    assert plan.count("parseJson") == 2
 
 
 def test_unpack_fields_discovers_columns(spark):
@@ -101,3 +102,23 @@ def test_field_helpers_by_name_match_column_forms(spark):
                  fields_map(without_ids("step1", ["c"])).alias("m"),
                  fields_map(without_ids(F.col("step1"), ["c"])).alias("m2")).first()
     assert r.k == {"b\\s": "2", "c": "3"} and r.v == "2" and r.m == r.m2 == {"o'k": "1", "b\\s": "2"}
+
+
+def test_only_exactly_one_json_object_counts(spark):
+    from leadlab.functions.payload import decode_envelope, one_object
+    from leadlab.operators.packing import expand_packed
+    from leadlab.plans.delivered import split_packed
+
+    # Made-up damage: blank text, text after the object, a second object, single quotes, NaN, other JSON.
+    bad = ["", "  ", '{"a": 1} trailing', '{"a": 1}, {"a": 2}', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": NaN}', "[1]", "1", "null", '{"a": 1', None]
+    good = ['{"a": 1}', ' {"a": null} ', "{}"]
+    df = spark.createDataFrame([(x,) for x in bad + good], "data1 string")
+    assert sorted(r.data1 for r in df.where(f"{one_object('data1')} IS NOT NULL").collect()) == sorted(good)
+    assert sorted(r.data1 for r in split_packed(df)[0].collect()) == sorted(good)
+    assert expand_packed(df, "data1", ["a"], bad_col="bad").where("bad").count() == len(bad)
+    assert decode_envelope(df).where("payload_error IN ('bad_json', 'null')").count() == len(bad)
+    inner = ['{"step1": []} x', "{'step1': []}", '{"step1": []}']
+    import json
+
+    wrapped = spark.createDataFrame([(json.dumps({"formStorageId": 1, "content": c}),) for c in inner], "data1 string")
+    assert [r.payload_error for r in decode_envelope(wrapped).collect()] == ["bad_envelope", "bad_envelope", None]

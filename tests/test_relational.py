@@ -114,7 +114,7 @@ def test_time_filters(spark):
     assert R.filter_between(df, "t", "2020-12-31 23:59:59", "2021-01-01 00:00:00").count() == 2
 
 
-def test_rank_by_matches_sql_rank_on_both_paths(spark):
+def test_rank_by_matches_sql_rank(spark):
     import random
 
     from leadlab.operators.ranking import rank_by
@@ -124,6 +124,4 @@ def test_rank_by_matches_sql_rank_on_both_paths(spark):
     df = spark.createDataFrame(rows, "id long, v double").repartition(5)
     values = sorted(v for _, v in rows if v is not None)
     expected = {i: (None if v is None else 1 + sum(1 for x in values if x < v)) for i, v in rows}
-    for bound in (0, 10**6):
-        got = {r.id: r.r for r in rank_by(df, "v", "r", max_local_rows=bound).collect()}
-        assert got == expected
+    assert {r.id: r.r for r in rank_by(df, "v", "r").collect()} == expected

@@ -26,11 +26,11 @@ def skewed(spark, rows: int = 30000):
     return audit, state
 
 
-def test_hot_key_same_rows_with_and_without_broadcast(spark):
+def test_hot_key_keeps_each_row_once(spark):
     audit, state = skewed(spark)
-    small = semi_join(audit, state.where("state_id % 2 = 1"), "state_id")
-    big = semi_join(audit, state.where("state_id % 2 = 1"), "state_id", max_broadcast_rows=0)
-    assert sorted(r.audit_id for r in small.collect()) == sorted(r.audit_id for r in big.collect())
+    odd = state.where("state_id % 2 = 1")
+    found = sorted(r.audit_id for r in semi_join(audit, odd.union(odd), "state_id").collect())
+    assert found == sorted(r.audit_id for r in audit.where("state_id % 2 = 1").collect())
 
 
 def test_hot_key_is_split_by_the_shuffle_join(spark):
@@ -39,7 +39,7 @@ def test_hot_key_is_split_by_the_shuffle_join(spark):
         for k, v in SKEW_SETTINGS.items():
             spark.conf.set(k, v)
         audit, state = skewed(spark)
-        joined = semi_join(audit.repartition(8, "audit_id"), state, "state_id", max_broadcast_rows=0)
+        joined = semi_join(audit.repartition(8, "audit_id"), state, "state_id")
         assert len(joined.collect()) == audit.count()
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "isFinalPlan=true" in plan
