@@ -25,8 +25,8 @@ from leadlab.llm.words import binaries, slices, text_bytes
 
 NONE = np.int64(1) << np.int64(62)
 PLACE = np.int64(32)
-#: Parts of words whose ids an encoder remembers, some 100 MB. Beyond it the memory starts anew.
-MOST_PARTS = 600_000
+#: Parts of words whose ids an encoder remembers, some 70 MB. Beyond it the memory starts anew.
+MOST_PARTS = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -147,7 +147,7 @@ def encoder(definition: str) -> tuple[Encoder, Words]:
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     words = encoder(definition)[1]
-    for batch in slices(batches, "text", 8 << 20):
+    for batch in slices(batches, "text", 4 << 20):
         names = [n for n in batch.schema.names if n != "text"]
         ids, ends = words.ids(*text_bytes(batch.column("text")))
         yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), binaries(ids, 4 * ends)], [*names, "ids"])

@@ -14,8 +14,8 @@ import numpy as np
 
 from leadlab.llm.words import located_words
 
-#: Words that a process remembers; they take some 100 MB. Beyond it the memory starts anew.
-MOST_WORDS = 2_000_000
+#: Words that a process remembers; they take some 50 MB. Beyond it the memory starts anew.
+MOST_WORDS = 1_000_000
 
 
 class Words:
