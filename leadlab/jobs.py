@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlab.plans import audit, dataset, delivered, estimates, leads, reports
+from leadlab.plans import audit, dataset, delivered, estimates, incremental, insights, leads, reports, visitors
 from leadlab.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Job name to function of (spark, data_dir)."""
-    modules = (audit, leads, delivered, reports, estimates, dataset, ingest)
+    modules = (audit, leads, delivered, reports, insights, visitors, estimates, dataset, incremental, ingest)
     names = {
         audit: ["extract_form_leads", "search_audit_payloads", "payload_contains_any", "audit_rows_in_state_window",
                 "audit_rows_of_recent_states", "filter_form_id", "drop_denied_audit_columns", "orphan_audit_rows",
@@ -30,10 +30,13 @@ def all_jobs() -> dict[str, Job]:
         reports: ["lead_summary_by_month", "campaign_cost_effectiveness", "cohort_cost_effectiveness",
                   "unmatched_campaigns", "campaign_id_collisions", "campaign_daily_leads", "visitor_repeat_leads",
                   "lead_source_mix", "campaign_cost_by_start_month", "conflicting_lead_records"],
+        insights: ["year_cost_effectiveness", "lead_defect_scorecard", "campaign_launch_speed"],
+        visitors: ["visitor_identity_groups", "campaign_new_visitors", "reidentification_risk"],
         estimates: ["cohort_rate_fit", "approx_distinct_visitors_by_campaign", "approx_top_campaigns",
                     "approx_form_field_cardinality"],
         dataset: ["build_assessment_dataset", "export_marketing_sales_csv", "export_campaigns_csv", "run_sql_file",
-                  "snapshot_audit_table"],
+                  "snapshot_audit_table", "assessment_dataset_join_back", "damage_answer_key"],
+        incremental: ["strict_lead_load"],
         ingest: ["stream_lead_ingest", "stream_campaign_daily_counts"],
     }
     return {n: getattr(m, n) for m in modules for n in names[m]}

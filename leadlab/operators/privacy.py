@@ -43,16 +43,18 @@ def dense_codes(values: DataFrame, col: str, out: str, start: int = 0):
 
 
 @contextmanager
-def pseudonymized(df: DataFrame, col: str, out: str, start: int = 0, missing: int = -1, keep: bool = False):
+def pseudonymized(df: DataFrame, col: str, out: str, start: int = 0, missing: int = -1, keep: bool = False,
+                  values: DataFrame | None = None):
     """Yield ``df`` with ``col`` replaced by ``out``: the value's 0-based rank
     among the sorted distinct values (plus ``start``); null gets ``missing``.
 
     Values are exact text: case, spaces and '' are distinct values. The
-    column is dropped unless ``keep`` is set. Run the actions that need the
+    column is dropped unless ``keep`` is set. ``values``, a narrower table with
+    the same values of ``col``, saves computing all of ``df`` to rank them. Run the actions that need the
     result inside the block. Adaptive execution splits a value that many
     rows share when the codes are joined back.
     """
-    with dense_codes(df, col, "_code", start) as codes:
+    with dense_codes(df if values is None else values, col, "_code", start) as codes:
         codes = codes.withColumnRenamed(col, "_code_value")
         joined = df.join(codes, df[col] == codes["_code_value"], "left")
         coded = joined.withColumn(out, F.coalesce(F.col("_code"), F.lit(missing).cast("bigint")))

@@ -1,6 +1,6 @@
-"""Incremental loads into folder tables: keyed merges and resumable extracts.
+"""Loads into folder tables: keyed merges, all-or-nothing loads and resumable extracts.
 
-Both keep their target as numbered sub-folders written with ``overwrite``
+All keep their target as numbered sub-folders written with ``overwrite``
 and a commit marker written last, so a run that stops half-way leaves
 nothing a reader sees, and running it again redoes exactly the missing part.
 """
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from leadlab import config
 from leadlab.plans.audit import extract_leads
+from leadlab.plans.leads import LEAD_SCHEMA, decoded_extract, write_lead_table
+from leadlab.session import scratch_path
+from leadlab.sources.tables import read_audit, read_state
 
 EXTRACT_COLUMNS = ("audit_id", "state_id", "field2", "storageId", "createDate", "modifiedDate")
 
@@ -88,6 +91,41 @@ def merge_latest(spark: SparkSession, target: str, batch: DataFrame, key: str =
     return v
 
 
+# ---------------------------------------------------------------------------
+# All or nothing: the lead table is replaced only if every payload is valid
+# ---------------------------------------------------------------------------
+
+def load_leads_if_valid(audit: DataFrame, state: DataFrame, target: str) -> DataFrame:
+    """Replace the lead table in ``target`` if every extracted payload is valid; otherwise leave it as it is.
+
+    Returns one row: extracted and bad payloads, the first bad one with its
+    reason, and the leads loaded. A load is a new version of the table, which
+    readers (``read_lead_target``) see only once it is complete.
+    """
+    spark = audit.sparkSession
+    bad = F.when(F.col("payload_error").isNotNull(), F.struct("audit_id", "payload_error"))
+    found = decoded_extract(audit, state).agg(
+        F.count(F.lit(1)).alias("extracted"), F.count("payload_error").alias("bad"), F.min(bad).alias("first")).first()
+    if not found.bad:
+        v = (current_version(spark, f"{target}/loaded") or 0) + 1
+        write_lead_table(audit, state, f"{target}/versions/{v}", quarantine=False)
+        spark.range(0).write.mode("overwrite").parquet(f"{target}/loaded/v={v}")
+    first = found.first or (None, None)
+    row = (found.extracted, found.bad, first[0], first[1], 0 if found.bad else found.extracted)
+    return spark.createDataFrame([row], "extracted bigint, bad bigint, first_bad_audit_id bigint, first_bad_reason string, loaded bigint")
+
+
+def read_lead_target(spark: SparkSession, target: str) -> DataFrame | None:
+    """The lead table that ``load_leads_if_valid`` loaded last, or None."""
+    v = current_version(spark, f"{target}/loaded")
+    return None if v is None else spark.read.schema(LEAD_SCHEMA).parquet(f"{target}/versions/{v}/leads")
+
+
+def strict_lead_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the lead table only if every extracted payload is valid, and report what stopped it if not."""
+    return load_leads_if_valid(read_audit(spark, data_dir), read_state(spark, data_dir), target or scratch_path(spark, "lead_target"))
+
+
 # ---------------------------------------------------------------------------
 # Resumable extract: new lead-form rows since the last committed run
 # ---------------------------------------------------------------------------

@@ -10,20 +10,21 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlab import config
+from leadlab.functions.dates import ts
 from leadlab.functions.payload import decode_envelope, fields_map, kept_fields, valid_payloads, value_of
 from leadlab.functions.text import is_in
 from leadlab.operators.aggregates import count_by, first_seen
 from leadlab.operators.packing import pack_fields
 from leadlab.operators.privacy import pseudonymized
-from leadlab.operators.relational import blackout, split_at, update_from
+from leadlab.operators.relational import blackout, semi_join, split_at, update_from
 from leadlab.operators.sampling import (
     inject_blanks, inject_suffix, inject_value, noisy_measure, sample_predicate, sample_predicates,
 )
-from leadlab.plans.audit import extract_leads
+from leadlab.plans.audit import extract_leads, states_created_between
 from leadlab.session import persisted, scratch_path
 from leadlab.sources.tables import read_audit, read_state
 
@@ -74,20 +75,21 @@ def write_lead_table(audit: DataFrame, state: DataFrame, out_dir: str, form_id:
     Leads have ``LEAD_COLUMNS``; the quarantine has ``audit_id`` and
     ``reason``. ``VisitorId`` is the address's dense rank among the distinct
     addresses of the leads (exact text, code-point order), or -1 for a lead
-    without one. The decoded rows are cached for the three passes that need
-    them (quarantine, distinct addresses, join back), so each payload is
-    parsed once; neither output holds a denied field or an address. Without
-    ``quarantine`` only the lead table is written.
+    without one. Only ids, errors and addresses are cached between the passes;
+    the form fields are decoded for the final write alone. Neither output holds
+    a denied field or an address. Without ``quarantine`` only the lead table is
+    written.
     """
     decoded = decoded_extract(audit, state, form_id, since)
     compact = clean_submissions(decoded, deny, keep_invalid=True)
-    with persisted(compact) as rows:
+    with persisted(compact.select("audit_id", "payload_error", "_email")) as rows:
         if quarantine:
             rows.where(F.col("payload_error").isNotNull()).select(
                 "audit_id", F.col("payload_error").alias("reason")).write.mode("overwrite").parquet(
                 f"{out_dir}/quarantine")
-        valid = rows.where(F.col("payload_error").isNull()).drop("payload_error")
-        with pseudonymized(valid, "_email", "VisitorId") as leads:
+        valid = compact.where(F.col("payload_error").isNull()).drop("payload_error")
+        addresses = rows.where(F.col("payload_error").isNull())
+        with pseudonymized(valid, "_email", "VisitorId", values=addresses) as leads:
             leads.select(*LEAD_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/leads")
 
 
@@ -115,35 +117,49 @@ def spend_of(rollup: DataFrame, seed: int = config.DEFAULT_SEED, rates: dict | N
     return noisy_measure(rollup, "lead_count", rate, "utm_campaign_8", jitter, seed, "spend", "amount_spent")
 
 
-def corrupt(leads: DataFrame, seed: int = config.DEFAULT_SEED,
-            blackout_range: tuple[str, str] = config.BLACKOUT,
-            sentinel_rows: int = config.SENTINEL_ROWS, sentinel: int = config.SENTINEL_VISITOR,
-            suffix_rows: int = config.SUFFIX_ROWS, suffix: str = config.SUFFIX,
-            blank_rows: int = config.BLANK_DATE_ROWS,
-            junk: Sequence[str] = config.JUNK_CAMPAIGNS, hits: bool = False) -> DataFrame:
+def defect_samples(kept: DataFrame, seed: int, key: str = "audit_id", sentinel_rows: int = config.SENTINEL_ROWS,
+                   suffix_rows: int = config.SUFFIX_ROWS, blank_rows: int = config.BLANK_DATE_ROWS,
+                   junk: Sequence[str] = config.JUNK_CAMPAIGNS) -> dict[str, Column]:
+    """Which of the leads left after the blackout get each defect, as boolean Columns by defect name."""
+    return sample_predicates(kept, key, seed, {
+        "sentinel": (sentinel_rows, "sentinel", None),
+        "suffix": (suffix_rows, "suffix", ~is_in(F.col("utm_campaign_8"), junk)),
+        "blank_dates": (blank_rows, "blank_dates", None),
+    })
+
+
+def corrupt(leads: DataFrame, seed: int = config.DEFAULT_SEED, key: str = "audit_id", hits: bool = False) -> DataFrame:
     """Damage a lead table: blackout, sentinel visitor codes, campaign-id suffix, blank dates.
 
     The three samples are drawn independently from the rows left after the
-    blackout and may overlap. ``leads`` should be materialized (a written
-    table or checkpoint): the samples count and scan it.
+    blackout and may overlap. ``key`` tells the leads apart; ``hits`` adds columns
+    that say which sample a lead is in. ``leads`` should be materialized (a written table or checkpoint): the samples count and scan it.
     """
-    kept = blackout(leads, "createDate", *blackout_range)
-    eligible = ~is_in(F.col("utm_campaign_8"), junk)
-    hit = sample_predicates(kept, "audit_id", seed, {
-        "sentinel": (sentinel_rows, "sentinel", None),
-        "suffix": (suffix_rows, "suffix", eligible),
-        "blank": (blank_rows, "blank_dates", None),
-    })
+    kept = blackout(leads, "createDate", *config.BLACKOUT)
+    hit = defect_samples(kept, seed, key)
     c = F.col
     out = kept.withColumns({
-        "VisitorId": F.when(hit["sentinel"], F.lit(sentinel).cast("bigint")).otherwise(c("VisitorId")),
-        "utm_campaign_8": F.when(hit["suffix"], F.concat(c("utm_campaign_8"), F.lit(suffix))).otherwise(c("utm_campaign_8")),
-        "createDate": F.when(~hit["blank"], c("createDate")),
-        "modifiedDate": F.when(~hit["blank"], c("modifiedDate")),
+        "VisitorId": F.when(hit["sentinel"], F.lit(config.SENTINEL_VISITOR).cast("bigint")).otherwise(c("VisitorId")),
+        "utm_campaign_8": F.when(hit["suffix"], F.concat(c("utm_campaign_8"), F.lit(config.SUFFIX))).otherwise(c("utm_campaign_8")),
+        "createDate": F.when(~hit["blank_dates"], c("createDate")),
+        "modifiedDate": F.when(~hit["blank_dates"], c("modifiedDate")),
     })
-    if hits:
-        out = out.withColumns({"sentinel_hit": hit["sentinel"], "suffix_hit": hit["suffix"], "blank_hit": hit["blank"]})
-    return out
+    return out.withColumns({"sentinel_hit": hit["sentinel"], "suffix_hit": hit["suffix"], "blank_hit": hit["blank_dates"]}) if hits else out
+
+
+def damage(leads: DataFrame, seed: int = config.DEFAULT_SEED) -> DataFrame:
+    """What ``corrupt`` does to each lead: a row for each defect, with the lead's values before it.
+
+    A lead that the blackout removes has that one row; any other has up to
+    three. Leads without a row are undamaged.
+    """
+    kept = blackout(leads, "createDate", *config.BLACKOUT)
+    hit = defect_samples(kept, seed)
+    low, high = (ts(t) for t in config.BLACKOUT)
+    stays = F.coalesce((F.col("createDate") < low) | (F.col("createDate") > high), F.lit(False))
+    defects = F.when(stays, F.array_compact(F.array(*[F.when(h, F.lit(name)) for name, h in hit.items()])))
+    return leads.select("audit_id", F.explode(F.coalesce(defects, F.array(F.lit("blackout")))).alias("defect"),
+                        "createDate", "modifiedDate", "utm_campaign_8", "VisitorId")
 
 
 def pack(leads: DataFrame) -> DataFrame:
@@ -194,6 +210,7 @@ def sampled_leads(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     campaign_leads(spark, data_dir).select(*columns).write.parquet(path)
     return spark.read.parquet(path)
 
+
 def pseudonymize_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor code of every valid lead-extract row; the address itself is dropped."""
     return leads_of(spark, data_dir).select("audit_id", "VisitorId")
@@ -316,18 +333,16 @@ def join_back_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_form_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded extracts of forms 1413 and 1402 appended by column name."""
-    from leadlab.functions.payload import value_of
-    from leadlab.operators.relational import union_by_name
+    """Decoded leads (form 1413) and feedback (form 1402) in one table, each with its own field.
 
-    audit, state = read_audit(spark, data_dir), read_state(spark, data_dir)
-
-    def form(form_id: str, field: str) -> DataFrame:
-        d = decoded_extract(audit, state, form_id)
-        return d.where(F.col("payload_error").isNull()).select(
-            "audit_id", "field2", value_of("step1", field).alias(field))
-
-    return union_by_name([form("1413", "programme_interest_3"), form("1402", "feedback_score_1")])
+    Both forms are read and decoded in one pass; a form's rows have null in
+    the other form's column.
+    """
+    field_of = {"1413": "programme_interest_3", "1402": "feedback_score_1"}
+    audit = read_audit(spark, data_dir).select("audit_id", "state_id", "field2", "data1").where(F.col("field2").isin(list(field_of)))
+    rows = valid_payloads(semi_join(audit, states_created_between(read_state(spark, data_dir), config.STATE_SINCE), "state_id"))
+    return rows.select("audit_id", "field2", *(
+        F.when(F.col("field2") == form, value_of("step1", field)).alias(field) for form, field in field_of.items()))
 
 
 def patch_campaigns(leads: DataFrame, patch: DataFrame) -> DataFrame:
