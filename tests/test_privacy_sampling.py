@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hashlib import md5
 import random
 
 import pytest
@@ -55,3 +56,17 @@ def test_sample_among_eligible_rows(spark):
     assert len(picked) == 120 and all(r.c == "x" for r in picked)
     picked = df.where(sample_predicate(df, 500, "k", 3, "e", eligible)).count()
     assert picked == 200
+
+
+def test_equal_draws_are_ordered_by_key(spark):
+    seen, key = {}, 0
+    while (head := md5(f"1:t:{key}".encode()).hexdigest()[:8]) not in seen:
+        seen[head], key = key, key + 1
+    df = spark.createDataFrame([(key,), (seen[head],)], "k bigint")
+    assert [r.k for r in sample_exact(df, 1, "k", 1, "t").collect()] == [seen[head]]
+    assert sample_exact(df, 2, "k", 1, "t").count() == 2
+
+
+def test_sample_of_half_the_table(spark):
+    df = spark.range(200_000).withColumnRenamed("id", "k")
+    assert sample_exact(df, 100_000, "k", 5).count() == 100_000
