@@ -19,6 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +72,10 @@ def _ask(batches: Iterator[pa.RecordBatch], buckets: int, scored: bool) -> Itera
     Each bucket has an equal range of the hashes, so a slice's sorted terms are those of bucket 0, then of bucket 1 and so on.
     """
     borders = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
-    for batch in slices(batches, "text", TEXT_AT_ONCE):
+    for position, batch in enumerate(slices(batches, "text", TEXT_AT_ONCE)):
         hashes, first = word_hashes(*text_bytes(batch.column("text")), fold_case=True)
-        name = hashlib.md5(hashes.tobytes() + first.tobytes() + repr(batch.column("doc_id").to_pylist()).encode()).digest() if scored else None
+        place = (TaskContext.get().partitionId(), position, batch.column("doc_id").to_pylist())
+        name = hashlib.md5(hashes.tobytes() + first.tobytes() + repr(place).encode()).digest() if scored else None
         terms, count = np.unique(_terms(hashes, first)[0], return_counts=True)
         edges = [0, *np.searchsorted(terms, borders).tolist(), len(terms)]
         rows = [(k, name, _packed(np.diff(terms[a:b], prepend=np.uint64(0))), _packed(count[a:b].astype("<u4")), None, None, None, None) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
