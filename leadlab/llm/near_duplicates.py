@@ -143,8 +143,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, fold_cas
 
     Two texts are linked if the Jaccard likeness of their sets of word shingles
     is at least percent / 100, and texts connected by links form a component.
-    Returns doc_id, text_key (MD5 of the text), n_shingles, component_id (the
-    smallest doc_id of the component) and kept (doc_id = component_id).
+    Returns doc_id, text_key (MD5 of the text), n_shingles, root (names the
+    component, also where ids are null or repeated; null for texts without
+    words), component_id (the smallest doc_id of the component) and kept
+    (doc_id = component_id).
 
     A text shorter than a shingle has its whole word sequence as its only one.
     Null texts and texts without words are linked with nothing and kept. Rows
@@ -168,14 +170,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, fold_cas
     placed = sketches.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "root", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id", "text_key", "n_shingles", "root", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     ).withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def near_duplicate_documents(spark, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents, on three-word shingles with a likeness of 0.85 or more."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return near_duplicates(docs, words=3, percent=85).drop("text_key")
+    return near_duplicates(docs, words=3, percent=85).drop("text_key", "root")
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -187,7 +189,7 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     groups = near_duplicates(docs, words, percent).where("kept")
     alone = groups.where("n_shingles = 0").select("doc_id", "text_key")
-    chosen = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min("text_key").alias("text_key")).select(F.col("component_id").alias("doc_id"), "text_key")
+    chosen = groups.where("n_shingles > 0").groupBy("root").agg(F.min("component_id").alias("doc_id"), F.min("text_key").alias("text_key")).drop("root")
     chosen = alone.distinct().unionByName(chosen).select(F.col("doc_id").alias("_chosen_id"), F.col("text_key").alias("_text_key"))
     keyed = docs.withColumn("_text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
     return keyed.join(chosen, "_text_key").where("doc_id <=> _chosen_id").dropDuplicates(["_text_key", "doc_id"]).select(docs.columns)
