@@ -110,7 +110,8 @@ def family_links(texts: DataFrame, families: DataFrame, words: int, percent: int
     texts: node, text, n_shingles. families: node, root. A family whose sets
     fit into one block is compared in one task. A larger one is dealt out in
     blocks. Each block connects its own texts first; then a text of each block's
-    components stands for it, to connect the blocks. What is by then outside
+    components stands for it, to connect the blocks; these texts are dealt out by
+    their own size, as there are many where few are linked. What is by then outside
     the family's largest component meets all other blocks, so no link is missed,
     and the texts inside it, which are connected already, aren't compared again.
     """
@@ -125,7 +126,8 @@ def family_links(texts: DataFrame, families: DataFrame, words: int, percent: int
     if large.isEmpty():
         return own
     heads = large.join(own.select(F.col("b").alias("node")).distinct(), "node", "left_semi")
-    heads = heads.withColumn("part", F.expr("pmod(xxhash64(node, 1), ceil(blocks / 64))"))
+    parts = heads.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("parts"))
+    heads = heads.join(parts, "root").withColumn("part", F.expr("pmod(xxhash64(node, 1), parts)"))
     links = own.unionByName(heads.groupBy("root", "part").applyInArrow(compare, result))
     now = large.join(components(links).withColumnRenamed("root", "top"), "node", "left").withColumn("top", F.coalesce("top", "node"))
     main = now.groupBy("root", "top").count().groupBy("root").agg(F.max_by("top", F.struct("count", "top")).alias("main"))
