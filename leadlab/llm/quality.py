@@ -86,13 +86,15 @@ class Machine:
 def fitted(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rate: float = 0.1) -> Machine:
     """Fit by adaptive gradient steps over small groups of texts; rows are each text's features and values.
 
-    Few texts are gone through more often than many, 6 to 60 times.
+    Few texts are gone through more often than many, 6 to 60 times. Without rows, every score is 0.5.
     """
-    rounds = min(60, max(6, 30_000 // max(1, len(rows))))
+    if not rows:
+        return Machine(0.0, np.zeros(SIZE, np.float32), np.zeros((SIZE, FACTORS), np.float32))
+    rounds = min(60, max(6, 30_000 // len(rows)))
     random = np.random.default_rng(7)
     machine = Machine(0.0, np.zeros(SIZE, np.float32), random.normal(0, 0.02, (SIZE, FACTORS)).astype(np.float32))
     seen, seen_factors, seen_bias = np.full(SIZE, 1e-3, np.float32), np.full((SIZE, FACTORS), 1e-3, np.float32), 1e-3
-    for _ in range(rounds if len(rows) else 0):
+    for _ in range(rounds):
         for group in np.array_split(random.permutation(len(rows)), -(-len(rows) // 64)):
             feature, value = (np.concatenate([rows[i][k] for i in group]) for k in (0, 1))
             size = np.array([len(rows[i][0]) for i in group])
