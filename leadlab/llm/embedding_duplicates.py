@@ -27,6 +27,8 @@ MOST_FITTED = 20_000
 BLOCK = 2048
 #: Share of the pairs at exactly the threshold that may be missed; closer pairs are missed far less.
 MISSED = 0.001
+#: What a vector costs in each table besides its comparisons, in comparisons.
+ROW_WORK = 64
 
 
 def rotation(vectors: np.ndarray, start: int, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
@@ -41,11 +43,22 @@ def rotation(vectors: np.ndarray, start: int, steps: int = 40) -> tuple[np.ndarr
     return mean, axes @ turn
 
 
-def tables(rows: int, threshold: float) -> tuple[int, int]:
-    """Bits of a key, so that a bucket has a few dozen of so many vectors, and how many tables the wanted recall takes."""
-    bits = min(16, max(4, round(math.log2(max(rows, 1) / 32))))
-    alike = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISSED) / math.log(1 - alike)) if alike < 1 else 1
+def tables(rows: int, threshold: float, spread: float = 1.0) -> tuple[int, int]:
+    """Bits of a key, and how many tables the wanted recall takes, for the least work with so many vectors.
+
+    spread is the squared distance from their mean that nearly all vectors have. The closer they
+    are to it, the wider is the angle, seen from there, between two at the
+    threshold, and the more tables it takes. If that costs far more than comparing
+    all vectors with each other, there are no bits and one table, which does so.
+    """
+    angle = math.acos(max(-1.0, 1 - (1 - threshold) / max(spread, 1e-9)))
+    best = (8 * (ROW_WORK + rows), 0, 1)
+    for bits in range(4, 17):
+        alike = (1 - angle / math.pi) ** bits
+        if alike > 1e-9:
+            count = math.ceil(math.log(MISSED) / math.log1p(-alike)) if alike < 1 else 1
+            best = min(best, (count * (ROW_WORK + count + rows / 2**bits), bits, count))
+    return best[1:]
 
 
 def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -58,10 +71,12 @@ def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def _keys(batches: Iterator[pa.RecordBatch], turns: list[tuple[np.ndarray, np.ndarray]], bits: int, count: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            vectors = _unit(batch.column("vector"))
-            signs = np.concatenate([(vectors - mean) @ turn >= 0 for mean, turn in turns], axis=1)
-            parts = np.concatenate([signs[:, k : k + bits] for k in range(0, signs.shape[1] - bits + 1, bits)], axis=1)[:, : bits * count]
-            keys = (parts.reshape(len(vectors), -1, bits) @ (1 << np.arange(bits))).astype(np.int32)
+            keys = np.zeros((batch.num_rows, 1), np.int32)
+            if bits:
+                vectors = _unit(batch.column("vector"))
+                signs = np.concatenate([(vectors - mean) @ turn >= 0 for mean, turn in turns], axis=1)
+                parts = np.concatenate([signs[:, k : k + bits] for k in range(0, signs.shape[1] - bits + 1, bits)], axis=1)[:, : bits * count]
+                keys = (parts.reshape(len(vectors), -1, bits) @ (1 << np.arange(bits))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int32()))], [*batch.schema.names, "keys"])
 
 
@@ -105,10 +120,11 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFra
     sound = sound.where(F.size("vector") == length["n"])
     nodes = written(sound.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     rows = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
-    bits, count = tables(rows, threshold)
-    bits = min(bits, length["n"])
     sample = _unit(nodes.orderBy(F.xxhash64("node")).limit(MOST_FITTED).select("vector").toArrow()["vector"])
-    turns = [rotation(sample, start) for start in range(-(-count // (length["n"] // bits)))] if len(sample) > 1 else [(np.zeros(length["n"]), np.eye(length["n"]))]
+    spread = np.quantile(((sample - sample.mean(axis=0)) ** 2).sum(axis=1), 0.01)
+    bits, count = tables(rows, threshold, spread)
+    bits = min(bits, length["n"])
+    turns = [rotation(sample, start) for start in range(-(-count // (length["n"] // bits)))] if bits else []
     kind = dict(nodes.dtypes)
     keyed = nodes.mapInArrow(partial(_keys, turns=turns, bits=bits, count=count), f"label {kind['label']}, vector {kind['vector']}, node {kind['node']}, copies bigint, keys array<int>")
     met = written(keyed, "codes").select("*", F.posexplode("keys").alias("bucket", "key"))

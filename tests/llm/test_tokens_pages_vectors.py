@@ -79,6 +79,24 @@ def test_embeddings_match_brute_force(spark):
     assert found[1004].component_id == found[0].component_id
 
 
+def test_embeddings_with_a_large_common_part(spark):
+    draw = np.random.default_rng(6)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    common, own = unit(draw.normal(size=(1, 64))), unit(draw.normal(size=(2000, 64)))
+    one = unit(0.85 * common + 0.527 * own)
+    aside = draw.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    both = np.concatenate([one, 0.932 * one + (1 - 0.932**2) ** 0.5 * aside])
+    table = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(both)], "vec_id bigint, embedding array<double>, label int")
+    found = {r.vec_id: r.component_id for r in embedding_duplicates(table, 0.93).collect()}
+    assert np.mean([found[i] == found[i + 2000] for i in range(2000)]) > 0.995
+    narrow = table.limit(300).selectExpr("vec_id", "transform(embedding, (x, i) -> x + if(i = 0, 20, 0)) as embedding", "label")
+    assert {r.n_links for r in embedding_duplicates(narrow, 0.93).collect()} == {299}
+
+
 def test_main_text(spark):
     sentence = "This is a long made-up sentence of an article, with enough words in it to look like one."
     page = "<html><body><nav><a href=x>Home</a></nav>{}<footer>&copy; someone</footer></body></html>"
