@@ -27,10 +27,10 @@ from leadlab.llm.words import slices
 #: Labelled pages that the model is fitted on at most; a random choice if there are more.
 MOST_LABELLED = 400
 
-#: Elements whose text no reader sees as text.
-SILENT = "head|script|style|noscript|template|svg|iframe|object|canvas|select|textarea|button|title"
+#: Elements whose text no reader sees as text. A head needs none of this: all that may have text in it is listed, and anything else begins the body.
+SILENT = "script|style|noscript|template|svg|iframe|object|canvas|select|textarea|button|title"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/a-z][^<>]*\Z", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg\b(?:[^>]*[\s\"'])?/>|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/a-z][^<>]*\Z", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 #: Elements that begin a new block of text.

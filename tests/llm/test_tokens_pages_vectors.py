@@ -107,3 +107,8 @@ def test_main_text(spark):
     assert found[100] == found[101] == found[102] == found[103] == ""
     bare = f"<div class=menu><a href=x>News</a></div><div><p>{sentence} {sentence}</p><p>{sentence}</p></div><div id=comments><p>{sentence}</p></div><script>var a = '<p>';</script>"
     assert fitted(marked).text(page.format(bare)) == f"{sentence} {sentence}\n\n{sentence}"
+    article = f"<article><p>{sentence}</p></article>"
+    for head in ("<head><title>Name</title><meta charset=utf-8>", "<head><title>Name</title></head>", "<head><style>p {{}}</style>"):
+        assert fitted(marked).text(f"<html>{head}<body>{article}") == sentence
+    icons = '<svg/><svg class="icon" /><svg class="icon"/>'
+    assert fitted(marked).text(page.format(f"<article>{icons}<p>{sentence}</p><svg><text>Label</text></svg></article>")) == sentence
