@@ -19,7 +19,6 @@ BYTES_AT_ONCE = 1 << 20
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
-BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -31,10 +30,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> np.ndarray:
-    out = np.full(n, BASE)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def _factors(n: int) -> np.ndarray:
+    """A factor of its own for each place in a word. Powers of one number won't do: some long words would then share a hash."""
+    return mixed(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _codes(fold_case: bool) -> np.ndarray:
@@ -113,8 +111,8 @@ def located_words(data: np.ndarray, at: np.ndarray, fold_case: bool = False) ->
         if len(begin):
             lengths = np.diff(begin, append=len(block))
             place = np.arange(begin[0], len(block)) - np.repeat(begin, lengths)
-            powers = _powers(int(lengths.max()))
-            hashes.append(mixed(np.add.reduceat(codes[block[begin[0] :]] * powers[place], begin - begin[0])))
+            factors = _factors(int(lengths.max()))
+            hashes.append(mixed(np.add.reduceat(codes[block[begin[0] :]] * factors[place], begin - begin[0])))
             where.append(begin + start)
         start = stop
     if not hashes:
