@@ -14,8 +14,8 @@ import numpy as np
 
 from leadlab.llm.words import located_words
 
-#: Words that a process remembers; they take some 50 MB. Beyond it the memory starts anew.
-MOST_WORDS = 1_000_000
+#: Bytes that the words a process remembers take at most. Beyond it the memory starts anew.
+MOST_MEMORY = 48 << 20
 
 
 class Words:
@@ -23,9 +23,9 @@ class Words:
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.hashes, self.start, self.count, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
@@ -39,8 +39,8 @@ class Words:
         """All ids of texts as text_bytes gives them, and where each text's ids end."""
         hashes, where = located_words(data, at)
         different, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.hashes) + len(different) > MOST_WORDS:
-            self._forget()
+        if 24 * (len(self.hashes) + len(different)) + self.tokens.nbytes > MOST_MEMORY:
+            self.forget()
         new = np.flatnonzero(~np.isin(different, self.hashes, assume_unique=True))
         if len(new):
             begin = where[first[new]]
@@ -55,9 +55,14 @@ class Words:
         return self.tokens[steps], np.append(0, ends)[np.searchsorted(where, at[1:])]
 
 
-def tokenizer_definition(path: str | None = None) -> str:
-    """The contents of a tokenizer file; word_bpe_49k.json in the folder TOKENIZER_DIR if no path is given.
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """The contents of a tokenizer's file in a folder, by default the one that TOKENIZER_DIR names.
 
     The driver reads it and sends it along with the job, so executors need no file.
     """
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def tokenizer_definition(path: str | None = None) -> str:
+    """A tokenizer file as text; word_bpe_49k.json in the folder TOKENIZER_DIR if no path is given."""
+    return Path(path).read_text(encoding="utf-8") if path else tokenizer_file("word_bpe_49k.json").decode()
