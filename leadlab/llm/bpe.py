@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 
 import numpy as np
@@ -25,8 +26,8 @@ from leadlab.llm.words import binaries, slices, text_bytes
 
 NONE = np.int64(1) << np.int64(62)
 PLACE = np.int64(32)
-#: Parts of words whose ids an encoder remembers, some 70 MB. Beyond it the memory starts anew.
-MOST_PARTS = 300_000
+#: Bytes that an encoder's memory of parts and their ids takes at most, and what an entry takes besides its text. Beyond it the memory starts anew.
+MOST_MEMORY, ENTRY = 48 << 20, 200
 
 
 def byte_letters() -> list[str]:
@@ -56,7 +57,7 @@ class Encoder:
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.special_parts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.parts = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}") + "| ")
-        self._forget()
+        self.forget()
         names = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self.special.items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
 
@@ -112,16 +113,19 @@ class Encoder:
         return [part for k, piece in enumerate(pieces) for part in (
             [piece] if k % 2 else self.parts.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()))]
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        self.memory = 0
         self.known = {s: i.to_bytes(4, "little") for s, i in self.special.items()} | {" ": b""}
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has."""
         parts = self._parts(b" ".join(words).decode())
         new = set(parts).difference(self.known)
-        if len(self.known) + len(new) > MOST_PARTS:
-            self._forget()
+        more = sum(map(len, new)) * 5 + ENTRY * len(new)
+        if self.memory + more > MOST_MEMORY:
+            self.forget()
             new = set(parts).difference(self.known)
+        self.memory += more
         sizes: dict[int, list[str]] = {}
         for part in new:
             sizes.setdefault(1 << (len(part.encode()) - 1).bit_length(), []).append(part)
@@ -134,47 +138,61 @@ class Encoder:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         return np.frombuffer(b"".join(ids), "<u4"), np.bincount(np.cumsum(lengths == 0), lengths, len(words)).astype(np.int64)
 
-    def decode(self, ids: bytes) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens as the vocabulary writes them, with a space between; the file names no other way to join them."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
 @cache
-def encoder(definition: str) -> tuple[Encoder, Words]:
+def _encoder(definition: str) -> tuple[Encoder, Words]:
     one = Encoder(definition)
     return one, Words(one.encode)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    words = encoder(definition)[1]
-    for batch in slices(batches, "text", 4 << 20):
-        names = [n for n in batch.schema.names if n != "text"]
-        ids, ends = words.ids(*text_bytes(batch.column("text")))
-        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), binaries(ids, 4 * ends)], [*names, "ids"])
+@contextmanager
+def encoding(definition: str) -> Iterator[tuple[Encoder, Words]]:
+    """An encoder for one task. What it has learned goes when the task ends, as Spark keeps the process for other work."""
+    one, words = _encoder(definition)
+    try:
+        yield one, words
+    finally:
+        one.forget()
+        words.forget()
 
 
-def encoded(docs: DataFrame, definition: str) -> DataFrame:
+def _encode(batches: Iterator[pa.RecordBatch], definition: str, back: str | None) -> Iterator[pa.RecordBatch]:
+    with encoding(definition) as (one, words):
+        for batch in slices(batches, "text", 4 << 20):
+            kept = {n: batch.column(n) for n in batch.schema.names if n != "text"}
+            ids, ends = words.ids(*text_bytes(batch.column("text")))
+            kept["ids"] = binaries(ids, 4 * ends)
+            if back:
+                kept[back] = pa.array(map(one.decode, np.split(ids, ends[:-1])), pa.string())
+            yield pa.RecordBatch.from_pydict(kept)
+
+
+def encoded(docs: DataFrame, definition: str, back: str | None = None) -> DataFrame:
     """docs with ids (unsigned 32-bit little-endian numbers) instead of text; a null or empty text has none.
 
-    definition: the tokenizer file's contents. docs' own column ids, if any, is replaced.
+    definition: the tokenizer file's contents. back: the name of a column for the text decoded from the
+    ids again, if it is wanted. docs' own columns ids and back, if any, are replaced.
     """
-    docs = docs.drop("ids")
+    docs = docs.drop("ids", *([back] if back else []))
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
-    return docs.mapInArrow(partial(_encode, definition=definition), ", ".join([*kinds, "ids binary"]))
+    return docs.mapInArrow(partial(_encode, definition=definition, back=back), ", ".join([*kinds, "ids binary", *([f"`{back}` string"] if back else [])]))
 
 
 def decoded(ids: str | Column, definition: str) -> Column:
     """The text of a column of ids; null stays null."""
     @F.arrow_udf("string")
     def of(column: pa.Array) -> pa.Array:
-        one = encoder(definition)[0]
-        return pa.array([None if x is None else one.decode(x) for x in column.to_pylist()], pa.string())
+        one = _encoder(definition)[0]
+        return pa.array([None if x is None else one.decode(np.frombuffer(x, "<u4")) for x in column.to_pylist()], pa.string())
 
     return of(ids)
 
 
 def document_tokens(spark, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    definition = tokenizer_definition(tokenizer)
-    ids = encoded(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), definition)
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded("ids", definition), 256).alias("decoded_sha256"))
+    ids = encoded(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), tokenizer_definition(tokenizer), "decoded")
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
