@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STEP1_TYPE = "array<struct<id:string,value:string>>"
-_CONTENT_SCHEMA = f"step1 {STEP1_TYPE}, _bad string"
-_CORRUPT = {"columnNameOfCorruptRecord": "_bad"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Reasons a payload is not valid, in the order they are tested.
 REASONS = ("null", "bad_json", "bad_envelope", "no_step1", "repeated_id")
@@ -64,16 +63,15 @@ def decode_envelope(df: DataFrame, col: str = "data1", prefix: str = "_p") -> Da
         f"try_variant_get({env}, '$.content', 'string') AS {content}",
         f"schema_of_variant(try_variant_get({env}, '$.content', 'variant')) AS {ctype}",
     ).drop(env)
-    out = out.selectExpr(
-        "*", f"from_json({content}, '{_CONTENT_SCHEMA}', map('columnNameOfCorruptRecord', '_bad')) AS {inner}")
-    steps = f"{inner}.step1"
+    # Read as the only element of an array, so that text after the object or a second object is refused too.
+    out = out.selectExpr("*", f"from_json(concat('[', {content}, ']'), 'array<struct<step1 {STEP1_TYPE}>>', {_STRICT}) AS {inner}")
+    steps = f"{inner}[0].step1"
     reason = f"""CASE
         WHEN {data} IS NULL THEN 'null'
         WHEN NOT {etype} THEN 'bad_json'
         WHEN {fsid} IS NULL OR {ctype} IS NULL OR {ctype} <> 'STRING' THEN 'bad_envelope'
-        WHEN {one_object(content)} IS NULL THEN 'bad_envelope'
-        WHEN {inner} IS NULL OR {steps} IS NULL OR {inner}._bad IS NOT NULL
-             OR exists({steps}, x -> x IS NULL OR x.id IS NULL) THEN 'no_step1'
+        WHEN {inner} IS NULL OR size({inner}) <> 1 OR {inner}[0] IS NULL THEN 'bad_envelope'
+        WHEN {steps} IS NULL OR exists({steps}, x -> x IS NULL OR x.id IS NULL) THEN 'no_step1'
         WHEN size(array_distinct(transform({steps}, x -> x.id))) < size({steps}) THEN 'repeated_id'
     END"""
     out = out.selectExpr("*", f"{reason} AS payload_error")

@@ -55,9 +55,11 @@ def expand_packed(df: DataFrame, col: str, text_fields: Sequence[str], number_fi
     """
     number_fields = number_fields or {}
     schema = ", ".join([f"`{f}` string" for f in list(text_fields) + list(number_fields)] + ["_bad string"])
-    parsed = df.withColumn("_packed", F.from_json(F.col(col), schema, {"columnNameOfCorruptRecord": "_bad"}))
+    # The object check is a column of its own: written into each field's expression, it would parse the row once a field.
+    parsed = df.withColumns({"_packed": F.from_json(F.col(col), schema, {"columnNameOfCorruptRecord": "_bad"}),
+                             "_unfit": F.expr(f"{one_object(f'`{col}`')} IS NULL")})
     cols = [F.col(f"`{c}`") for c in df.columns if c not in set(text_fields) | set(number_fields.values())]
-    bad = F.expr(f"{one_object(f'`{col}`')} IS NULL")
+    bad = F.col("_unfit")
     out = [F.when(~bad, F.col("_packed").getField(f)).alias(f) for f in text_fields]
     out += [F.when(~bad, F.col("_packed").getField(f)).try_cast("bigint").alias(o) for f, o in number_fields.items()]
     if bad_col:

@@ -17,6 +17,7 @@ from leadlab.functions.text import strip_ws
 from leadlab.operators.ranking import rank_by
 from leadlab.operators.relational import split_at
 from leadlab.plans.delivered import clean_sales_of, origin, real_campaign
+from leadlab.session import written
 from leadlab.sources.tables import read_campaigns, read_marketing_sales
 from leadlab.operators.packing import expand_packed
 
@@ -61,8 +62,8 @@ def cost_effectiveness(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     spend = spend_by_campaign(campaigns)
     joined = spend.join(leads, "utm_campaign_8", "left").withColumn("leads", F.coalesce("leads", F.lit(0)))
     cpl = F.when(F.col("leads") > 0, F.col("amount_spent") / F.col("leads"))
-    joined = joined.withColumn("cost_per_lead", cpl)
-    ranked = rank_by(joined, "cost_per_lead", "cost_rank")
+    # One row per campaign, written because the ranking reads it twice; the leads are cleaned once.
+    ranked = rank_by(written(joined.withColumn("cost_per_lead", cpl), "campaign_costs"), "cost_per_lead", "cost_rank")
     return ranked.select("utm_campaign_8", "start_date", "cohort", "amount_spent",
                          F.col("leads").cast("bigint").alias("leads"), "cost_per_lead", "cost_rank")
 

@@ -77,7 +77,7 @@ def test_filter_after_decode_parses_once(spark):
     df = spark.createDataFrame([(1, envelope("1", content([])))], "audit_id long, data1 string")
     plan = decode_envelope(df).where("payload_error is null")._jdf.queryExecution().optimizedPlan().toString()
     # One parse of the envelope and one of the content inside it.
-    assert plan.count("parseJson") == 2
+    assert plan.count("parseJson") == 1 and plan.count("from_json(") == 1
 
 
 def test_unpack_fields_discovers_columns(spark):
