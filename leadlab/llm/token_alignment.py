@@ -33,7 +33,7 @@ from leadlab.llm.words import slices
 from leadlab.session import written
 
 #: Text whose pairs are counted together before they leave a task, and text whose tokens are in memory at once.
-SLICE_TEXT, TEXT_AT_ONCE = 16 << 20, 2 << 20
+SLICE_TEXT, TEXT_AT_ONCE = 16 << 20, 1 << 20
 
 #: How byte-level files of this kind cut a text before they merge bytes.
 CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,6 +53,7 @@ class ByteLevel:
             raise ValueError("this kind of tokenizer file can't be read")
         byte = {letter: b for b, letter in enumerate(byte_letters())}
         self.bytes = [bytes(map(byte.__getitem__, name)) for name, i in sorted(vocabulary.items(), key=lambda x: x[1])[: 256 + len(pairs)]]
+        self.sizes = np.array(list(map(len, self.bytes)))
         self.library = Encoding("", pat_str=CUT, mergeable_ranks={x: i for i, x in enumerate(self.bytes)}, special_tokens={})
 
     def _ids(self, text: str) -> list[int]:
@@ -72,6 +73,7 @@ class Pieces:
         size = self.library.get_piece_size()
         self.bytes = [bytes([int(name[3:5], 16)]) if self.library.is_byte(i) else name.replace("▁", " ").encode()
                       for i, name in enumerate(self.library.id_to_piece(list(range(size))))]
+        self.sizes = np.array(list(map(len, self.bytes)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(ids, np.int64) for ids in self.library.encode(texts, num_threads=1)]
@@ -85,11 +87,11 @@ def _tokenizers(definition: str, model: bytes) -> tuple[ByteLevel, Pieces]:
 class Tokens:
     """One tokenizer's ids over several texts, and where in all their bytes each token starts and ends."""
 
-    def __init__(self, ids: list[np.ndarray], names: list[bytes]):
+    def __init__(self, ids: list[np.ndarray], sizes: np.ndarray):
         self.ids = np.concatenate(ids)
         self.count = np.array(list(map(len, ids)))
         self.text = np.repeat(np.arange(len(ids)), self.count)
-        self.end = np.cumsum(np.fromiter(map(len, names), np.int64, len(names))[self.ids])
+        self.end = np.cumsum(sizes[self.ids])
         self.start = np.append(0, self.end)[:-1]
         self.table = pd.DataFrame({"start": self.start, "text": self.text, "token": np.arange(len(self.ids))})
 
@@ -113,10 +115,15 @@ def grouped(one: Tokens, other: Tokens) -> None:
     other.group_by(there[same])
 
 
+@lru_cache(1)
+def _signed(size: int) -> list[np.ndarray]:
+    """The numbers below size as text, each followed by a comma, a bar or a semicolon."""
+    return [np.array([f"{i}{sign}" for i in range(size)], object) for sign in ",|;"]
+
+
 def written_groups(one: Tokens, other: Tokens) -> list[str]:
     """For each text its groups as a1,a2|b1;a3|b2,b3: both sides' ids in order."""
-    size = int(max(one.ids.max(initial=0), other.ids.max(initial=0))) + 1
-    inner, between, final = (np.array([f"{i}{sign}" for i in range(size)], object) for sign in ",|;")
+    inner, between, final = _signed(1 << 16)
     before = np.append(0, np.cumsum(np.bincount(other.group)))
     through = np.cumsum(np.bincount(one.group))
     parts = np.empty(len(one.ids) + len(other.ids), object)
@@ -154,7 +161,7 @@ def _align(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) ->
         for k, text in enumerate(texts):
             if not text or any(b"".join(map(side.bytes.__getitem__, own[k].tolist())) != b" " + text.encode() for side, own in zip(sides, ids)):
                 ids[0][k] = ids[1][k] = np.zeros(0, np.int64)
-        one, other = (Tokens(own, side.bytes) for side, own in zip(sides, ids))
+        one, other = (Tokens(own, side.sizes) for side, own in zip(sides, ids))
         grouped(one, other)
         text, pair, times = links(one, other, width)
         edges = np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
