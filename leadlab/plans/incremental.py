@@ -16,79 +16,31 @@ from leadlab import config
 from leadlab.plans.audit import extract_leads
 from leadlab.plans.leads import LEAD_SCHEMA, decoded_extract, write_lead_table
 from leadlab.session import scratch_path
+from leadlab.sources.buckets import merge_buckets, read_buckets
 from leadlab.sources.tables import read_audit, read_state
+from leadlab.sources.versions import complete_versions, current_version
 
 EXTRACT_COLUMNS = ("audit_id", "state_id", "field2", "storageId", "createDate", "modifiedDate")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the sub-folders ``<prefix>=<n>`` of ``path`` (empty if none)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix + "="):
-            tail = name[len(prefix) + 1:]
-            if tail.isdigit():
-                out.append(int(tail))
-    return sorted(out)
-
-
-def _has_success(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-
-
 # ---------------------------------------------------------------------------
 # Keyed merge: latest record per key
 # ---------------------------------------------------------------------------
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per non-null key: the row with the largest ``order`` tuple.
-
-    ``max_by`` aggregates map-side, so a key with millions of rows is
-    reduced before the shuffle instead of sorted in one task.
-    """
-    cols = df.columns
-    best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.struct(*[F.col(c) for c in order]))
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(best.alias("_best")).select("_best.*")
-
-
-def current_version(spark: SparkSession, target: str) -> int | None:
-    versions = [v for v in numbered_children(spark, target, "v") if _has_success(spark, f"{target}/v={v}")]
-    return versions[-1] if versions else None
-
-
-def read_target(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame | None:
-    v = current_version(spark, target)
-    if v is None:
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{target}/v={v}")
+def read_target(spark: SparkSession, target: str) -> DataFrame | None:
+    """The rows of a keyed target, or None before its first merge."""
+    return read_buckets(spark, target)
 
 
 def merge_latest(spark: SparkSession, target: str, batch: DataFrame, key: str = "storageId",
                  order: Sequence[str] = ("modifiedDate", "audit_id")) -> int:
-    """Merge ``batch`` into the keyed folder table ``target``; return the new version.
+    """Merge ``batch`` into the keyed folder table ``target``; return the version that holds afterwards.
 
     Each key keeps the row with the latest ``order`` values among the old
-    target and the batch: rows are updated or inserted, never duplicated,
-    and merging the same batch again changes nothing. The new version is a
-    complete copy; the previous one stays readable until it is committed.
+    target and the batch: rows are updated or inserted, never duplicated. Only
+    the buckets of keys that change are rewritten; merging the same batch again changes nothing.
     """
-    old = read_target(spark, target)
-    rows = batch.select(*batch.columns) if old is None else old.select(*batch.columns).unionByName(batch)
-    v = (current_version(spark, target) or 0) + 1
-    latest_per_key(rows, key, order).write.mode("overwrite").parquet(f"{target}/v={v}")
-    return v
+    return merge_buckets(spark, target, batch, key, order).version
 
 
 # ---------------------------------------------------------------------------
@@ -131,8 +83,7 @@ def strict_lead_load(spark: SparkSession, data_dir: str, target: str | None = No
 # ---------------------------------------------------------------------------
 
 def committed_runs(spark: SparkSession, target: str) -> list[int]:
-    return [r for r in numbered_children(spark, f"{target}/_progress", "run")
-            if _has_success(spark, f"{target}/_progress/run={r}")]
+    return complete_versions(spark, f"{target}/_progress", "run")
 
 
 def high_water_mark(spark: SparkSession, target: str) -> int | None:
