@@ -21,7 +21,8 @@ from leadlab.operators.relational import (
     drop_fields, filter_between, filter_equals, filter_since, semi_join,
 )
 from leadlab.session import scratch_path
-from leadlab.sources.tables import read_audit, read_campaigns, read_state
+from leadlab.sources.tables import SCHEMAS, read_audit, read_campaigns, read_state, table_path
+from leadlab.sources.text_index import files_with_any, update_index
 
 
 # ---------------------------------------------------------------------------
@@ -167,6 +168,23 @@ def search_audit_payloads(spark: SparkSession, data_dir: str, needles: Sequence[
     return search_audit(read_audit(spark, data_dir), read_state(spark, data_dir), needles)
 
 
+def indexed_payload_search(spark: SparkSession, data_dir: str, needles: Sequence[str] | None = None,
+                           index: str | None = None) -> DataFrame:
+    """The rows of ``search_audit_payloads``, read only from the files whose payloads can mention a needle.
+
+    ``index`` is the folder of the payload index, which first learns the files that are new since its
+    last use; by default a new folder below the shared folder.
+    """
+    if needles is None:
+        needles = top_spend_campaigns(read_campaigns(spark, data_dir))
+    index, path = index or scratch_path(spark, "payload_index"), table_path(data_dir, "process_audit")
+    update_index(spark, path, SCHEMAS["process_audit"], "data1", index)
+    files = files_with_any(spark, path, index, needles)
+    reader = spark.read.schema(SCHEMAS["process_audit"])
+    audit = reader.parquet(*files) if files else reader.parquet(path).limit(0)
+    return search_audit(audit, read_state(spark, data_dir), needles)
+
+
 def payload_contains_any(spark: SparkSession, data_dir: str, needles: Sequence[str] | None = None) -> DataFrame:
     """Audit rows whose raw payload contains any of the codes, with the codes found."""
     if needles is None:

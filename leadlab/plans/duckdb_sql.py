@@ -233,6 +233,8 @@ WHERE EXISTS (SELECT 1 FROM needles WHERE contains(lower(a.data1), lower(n)))
                      WHERE createDate BETWEEN TIMESTAMP '{config.SEARCH_WINDOW[0]}' AND TIMESTAMP '{config.SEARCH_WINDOW[1]}')
 """
 
+INDEXED_PAYLOAD_SEARCH_SQL = SEARCH_AUDIT_PAYLOADS_SQL
+
 PAYLOAD_CONTAINS_ANY_SQL = f"""
 WITH {_TOP2}
 SELECT a.audit_id, a.field2, list_sort(list(DISTINCT n)) AS matched
@@ -347,6 +349,15 @@ SELECT audit_id, state_id, storageId, createDate, modifiedDate, utm_campaign_8,
 
 PSEUDONYMIZE_VISITORS_SQL = f"WITH {LEADS_CTE} SELECT audit_id, VisitorId FROM leads"
 
+STABLE_VISITOR_CODES_SQL = f"""
+WITH {LEADS_CTE},
+stable AS (
+  SELECT email, row_number() OVER (ORDER BY month, email) - 1 AS code
+  FROM (SELECT email, min(date_trunc('month', createDate)) AS month FROM valid WHERE email IS NOT NULL GROUP BY email)
+)
+SELECT v.audit_id, coalesce(s.code, -1)::BIGINT AS VisitorId FROM valid v LEFT JOIN stable s ON v.email = s.email
+"""
+
 CAMPAIGN_ROLLUP_SQL = f"WITH {LEADS_CTE}, {_ROLLUP_CTE} SELECT * FROM rollup"
 
 CAMPAIGN_SPENDING_SQL = f"""
