@@ -14,11 +14,13 @@ documents.parquet and labels.parquet.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlab.llm.near_duplicates import one_of_each_group
-from leadlab.llm.packing import packed
+from leadlab.llm.packing import by_length, packed
 from leadlab.llm.quality import classifier, held_out, scored
 from leadlab.llm.repeated_passages import without_repeated_passages
 from leadlab.llm.secrets import without_secrets
@@ -26,32 +28,39 @@ from leadlab.session import written
 from leadlab.llm.tokens import tokenizer_definition
 
 
-def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with n_chars, if there is one, counted anew."""
-    return docs.select(*(F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in columns))
+def _worked(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What work leaves of docs, with docs' columns; n_chars, if there is one, is counted anew.
+
+    Columns other than doc_id and text travel under names that no operator uses for its own.
+    """
+    names = {n: n if n in ("doc_id", "text") else f"column_{k}" for k, n in enumerate(docs.columns)}
+    done = work(docs.toDF(*names.values()))
+    return done.select(*(F.length("text").cast(docs.schema[n].dataType).alias(n) if n == "n_chars" else F.col(own).alias(n) for n, own in names.items()))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a quality score of 0.5 or more; a third of the labels stay unseen, to measure the classifier on."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out("doc_id")).select("doc_id", F.col("quality").alias("label"))
-    return scored(docs, classifier(docs, labels)).where("score >= 0.5").select(docs.columns)
+    machine = classifier(docs, labels)
+    return _worked(docs, lambda rows: scored(rows, machine).where("score >= 0.5"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return one_of_each_group(docs)
+    return _worked(docs, one_of_each_group)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that lose nothing keep their text as it is; one that loses all its words stays with an empty text."""
-    return _measured(without_repeated_passages(docs, length=50, rejoin=False), docs.columns)
+    return _worked(docs, lambda rows: without_repeated_passages(rows, length=50, rejoin=False))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _measured(without_secrets(docs), docs.columns)
+    return _worked(docs, without_secrets)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packed(docs.select("doc_id", "text"), tokenizer_definition())
+    """Pieces of power-of-two length, written in a folder for each length first."""
+    return by_length(packed(docs.select("doc_id", "text"), tokenizer_definition()))
 
 
 STAGES = [

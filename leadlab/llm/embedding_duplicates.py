@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlab.llm.samples import sampled
 from leadlab.operators.components import components
 from leadlab.session import written
 
@@ -120,7 +121,7 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFra
     sound = sound.where(F.size("vector") == length["n"])
     nodes = written(sound.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     rows = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
-    sample = _unit(nodes.orderBy(F.xxhash64("node")).limit(MOST_FITTED).select("vector").toArrow()["vector"])
+    sample = _unit(sampled(nodes.select("node", "vector"), "node", MOST_FITTED).select("vector").toArrow()["vector"])
     spread = np.quantile(((sample - sample.mean(axis=0)) ** 2).sum(axis=1), 0.01)
     bits, count = tables(rows, threshold, spread)
     bits = min(bits, length["n"])

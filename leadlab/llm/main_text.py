@@ -22,15 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlab.llm.samples import sampled
 from leadlab.llm.words import slices
 
-#: Labelled pages that the model is fitted on at most; a random choice if there are more.
-MOST_LABELLED = 400
+#: Pages that the model is fitted on at most, a random choice if there are more, and the bytes of the longest one that is.
+MOST_LABELLED, LONGEST_FITTED = 400, 1 << 19
 
 #: Elements whose text no reader sees as text. A head needs none of this: all that may have text in it is listed, and anything else begins the body.
 SILENT = "script|style|noscript|template|svg|iframe|object|canvas|select|textarea|button|title"
+#: What isn't text. In a tag a quote opens a value only right after an equals sign; elsewhere it is a character like any other.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg\b(?:[^>]*[\s\"'])?/>|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/a-z][^<>]*\Z", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg\b(?:[^>]*[\s\"'])?/>|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>|<[/a-z][^<>]*\Z", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 #: Elements that begin a new block of text.
@@ -223,10 +225,10 @@ def with_main_text(pages: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
     Character references are decoded, white space within a block is one space,
     and blocks are joined by an empty line. A page without an article, an empty
     one and null give an empty text. The model is fitted on most pages at most,
-    drawn by a hash; all others are only read. docs' own column text is replaced.
+    drawn by a hash, none longer than LONGEST_FITTED; all others are only read. docs' own column text is replaced.
     """
     pages = pages.drop("text")
-    sample = pages.where("html is not null").select("html", F.xxhash64("html").alias("draw")).orderBy("draw").limit(most)
+    sample = sampled(pages.where(F.octet_length("html") <= LONGEST_FITTED).select("html"), "html", most)
     model = fitted([row.html for row in sample.toLocalIterator()])
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema if f.name != "html"]
     return pages.mapInArrow(partial(_extract, weights=dict(model.weights), ties=model.ties), ", ".join([*kinds, "text string"]))

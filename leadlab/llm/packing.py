@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from leadlab.llm.bpe import encoding
 from leadlab.llm.tokens import tokenizer_definition
+from leadlab.session import scratch_path
 from leadlab.llm.words import binaries, slices, text_bytes
 
 
@@ -50,8 +51,7 @@ def packed(docs: DataFrame, definition: str, longest: int = 4096, end: int = 2)
 
     ids are unsigned 32-bit little-endian numbers; each text's end with the id
     end, so an empty or null text is that id alone. longest must be a power of
-    two. Each piece is a whole sequence (offset 0). Write the result with
-    partitionBy("length") to get the buckets that batches are drawn from.
+    two. Each piece is a whole sequence (offset 0). by_length makes the buckets that batches are drawn from.
     sequence_id is unique within a run. docs' own columns of these names are replaced.
     """
     if longest & (longest - 1):
@@ -62,7 +62,18 @@ def packed(docs: DataFrame, definition: str, longest: int = 4096, end: int = 2)
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
 
 
+def by_length(pieces: DataFrame, path: str | None = None) -> DataFrame:
+    """Pieces that packed has made, written in a folder for each length (length=4096 and so on), and read from there.
+
+    A batch drawn from one folder needs no padding. Every task writes its own files, so a length that most pieces
+    have gathers nowhere. path: the folder to write to, by default a new one below the shared folder.
+    """
+    path = path or scratch_path(pieces.sparkSession, "pieces")
+    pieces.write.partitionBy("length").parquet(path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(pieces.columns)
+
+
 def packed_documents(spark, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packed(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), tokenizer_definition(tokenizer))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return by_length(pieces).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

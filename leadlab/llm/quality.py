@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlab.llm.samples import sampled
 from leadlab.llm.words import SPACES, shingles, slices, text_bytes, word_hashes
 
 WORD_BITS = 17
@@ -129,7 +130,7 @@ def classifier(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) ->
     rows without a label or an id are left out. Without any labelled text every
     score is 0.5.
     """
-    chosen = labels.where("label is not null and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
+    chosen = sampled(labels.where("label is not null and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label")), "doc_id", most)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text").mapInArrow(_rows, "label int, feature binary, value binary")
     table = rows.toArrow().combine_chunks().sort_by([("feature", "ascending")])
     columns = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32)) for a, b in zip(table["feature"].to_pylist(), table["value"].to_pylist())]

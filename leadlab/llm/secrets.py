@@ -46,7 +46,8 @@ RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2, True),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]+", 24),
-    Rule("key_block", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
+    # Up to the END line, header lines included; the BEGIN line alone where none follows.
+    Rule("key_block", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:\s*[A-Za-z-]+:[^\n]*\n)*+[A-Za-z0-9+/=\\\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("prefixed_token", r"(?:ghp|gho|ghu|ghs|ghr|glpat|xoxb|xoxp|xoxa|xoxr)[_-][A-Za-z0-9_-]{16,}"),
     Rule("url_password", r"://[A-Za-z0-9._~-]{1,64}:[^\s:@/]{3,64}@[A-Za-z0-9.-]+"),

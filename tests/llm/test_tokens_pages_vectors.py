@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -12,12 +13,14 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from leadlab.llm import bpe
 from leadlab.llm.bpe import decoded, encoded
 from leadlab.operators.components import components
 from leadlab.llm.embedding_duplicates import embedding_duplicates
-from leadlab.llm.main_text import fitted, with_main_text
+from leadlab.llm.main_text import Model, fitted, with_main_text
 from leadlab.llm.packing import packed, piece_lengths
 from leadlab.llm.tokens import tokenizer_definition
+from leadlab.llm.words import text_bytes
 
 LETTERS = "aabcdeéÉ'stdlrvm 09½Ⅳ!?.*<|>\t\n\x0b\x1c\x85 　Σσςİß中文한😀́‍"
 
@@ -112,3 +115,33 @@ def test_main_text(spark):
         assert fitted(marked).text(f"<html>{head}<body>{article}") == sentence
     icons = '<svg/><svg class="icon" /><svg class="icon"/>'
     assert fitted(marked).text(page.format(f"<article>{icons}<p>{sentence}</p><svg><text>Label</text></svg></article>")) == sentence
+
+
+def test_stray_quotes_in_tags_lose_no_text():
+    sentence = "This is a long made-up sentence of an article, with enough words in it to look like one."
+    model = fitted([])
+    for tag in ("<p title=it's>", '<p title="x"">', "<p title = 'a > b'>", '<p "">', "<p a==>"):
+        assert model.text(f"<article><h1>Title</h1>{tag}{sentence}</p><p>It's {sentence}</p></article>") == f"Title\n\n{sentence}\n\nIt's {sentence}", tag
+
+
+def test_beliefs_match_all_labellings_of_a_small_tree():
+    model, parent = Model(), [-1, 0, 0, 1, 1, 2, 5]
+    features = [("root",), ("article",), ("around",), ("text", "length 8"), ("links 4",), ("text", "sentence"), ("text",)]
+    total, content = 0.0, np.zeros(len(parent))
+    for labels in itertools.product((0, 1), repeat=len(parent)):
+        score = sum(label * sum(model.weights.get(f, 0.0) for f in own) for label, own in zip(labels, features))
+        score += sum(model.ties[features[i][0] == "text"][labels[parent[i]]][labels[i]] for i in range(1, len(parent)))
+        total, content = total + np.exp(score), content + np.exp(score) * np.array(labels)
+    assert np.allclose(1 / (1 + np.exp(-np.array(model.beliefs(parent, features)[0]))), content / total)
+
+
+def test_an_encoders_memory_is_bounded_and_freed(monkeypatch):
+    monkeypatch.setattr(bpe, "MOST_MEMORY", 1 << 20)
+    draw = random.Random(8)
+    with bpe.encoding(tokenizer_definition()) as (one, words):
+        for _ in range(20):
+            # Text without spaces: each sentence is a word of its own.
+            texts = ["".join(draw.choices("中文한字語言学習", k=60)) for _ in range(300)]
+            words.ids(*text_bytes(pa.array(texts)))
+            assert one.memory <= 1 << 20
+    assert one.memory == 0 and len(words.hashes) == 0
