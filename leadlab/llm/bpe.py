@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlab.llm.tokens import Words, tokenizer_definition
+from leadlab.llm.tasks import tidy
 from leadlab.llm.words import binaries, slices, text_bytes
 
 NONE = np.int64(1) << np.int64(62)
@@ -160,6 +161,7 @@ def encoding(definition: str) -> Iterator[tuple[Encoder, Words]]:
         words.forget()
 
 
+@tidy
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, back: str | None) -> Iterator[pa.RecordBatch]:
     with encoding(definition) as (one, words):
         for batch in slices(batches, "text", 4 << 20):

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from leadlab.operators.components import components
 from leadlab.llm.minhash import signatures
 from leadlab.session import written
+from leadlab.llm.tasks import tidy
 from leadlab.llm.words import mixed, shingles, slices, text_bytes, word_hashes
 
 BANDS = 48
@@ -41,6 +42,7 @@ def band_rows(percent: int) -> int:
     return max(1, int(math.log(0.25) / math.log(percent / 100))) if percent < 100 else 16
 
 
+@tidy
 def _sketches(batches: Iterator[pa.RecordBatch], words: int, rows: int, fold_case: bool) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", 4 << 20, 2000):
         data, at = text_bytes(batch.column("text"))

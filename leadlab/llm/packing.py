@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from leadlab.llm.bpe import encoding
 from leadlab.llm.tokens import tokenizer_definition
 from leadlab.session import scratch_path
+from leadlab.llm.tasks import tidy
 from leadlab.llm.words import binaries, slices, text_bytes
 
 
@@ -28,6 +29,7 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * (tokens // longest) + [1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1]
 
 
+@tidy
 def _cut(batches: Iterator[pa.RecordBatch], definition: str, longest: int, end: int) -> Iterator[pa.RecordBatch]:
     with encoding(definition) as (_, words):
         for batch in slices(batches, "text", 4 << 20):

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlab.llm.samples import sampled
+from leadlab.llm.tasks import release, tidy
 from leadlab.llm.words import SPACES, shingles, slices, text_bytes, word_hashes
 
 WORD_BITS = 17
@@ -115,6 +116,7 @@ def fitted(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rate:
     return machine
 
 
+@tidy
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", 4 << 20):
         text, feature, value = features(*text_bytes(batch.column("text")))
@@ -134,9 +136,13 @@ def classifier(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) ->
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text").mapInArrow(_rows, "label int, feature binary, value binary")
     table = rows.toArrow().combine_chunks().sort_by([("feature", "ascending")])
     columns = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32)) for a, b in zip(table["feature"].to_pylist(), table["value"].to_pylist())]
-    return fitted(columns, table["label"].to_numpy())
+    machine = fitted(columns, table["label"].to_numpy())
+    del table, columns
+    release()
+    return machine
 
 
+@tidy
 def _score(batches: Iterator[pa.RecordBatch], machine: Machine) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", 4 << 20):
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(machine.score(*text_bytes(batch.column("text"))))], [*batch.schema.names, "score"])

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlab.llm.numbers import long, short
+from leadlab.llm.tasks import tidy
 from leadlab.llm.words import slices, text_bytes, windows, word_hashes
 
 #: Text whose windows are compared in memory before anything is sent.
-TEXT_AT_ONCE = 12 << 20
+TEXT_AT_ONCE = 6 << 20
 #: Bytes of text for each bucket of hashes; sets their number.
 BUCKET_TEXT = 24 << 20
 
@@ -36,6 +37,7 @@ def _packed(numbers: np.ndarray, kind: str) -> bytes:
     return numbers.astype(kind).tobytes()
 
 
+@tidy
 def _ask(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Rows (bucket, slice, hashes, places, texts, starts).
 
@@ -63,12 +65,10 @@ def _ask(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterat
         begin, found = np.concatenate([begin[single], np.full((new & ~once).sum(), -1)]), np.concatenate([found[single], ranked[new & ~once]])
         bucket = (found % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        for k in range(buckets):
-            if edges[k] < edges[k + 1]:
-                own = order[edges[k] : edges[k + 1]]
-                asked = begin[own] >= 0
-                rows.append((k, name, _packed(found[own], "<u8"), short(np.diff(begin[own[asked]], prepend=0)), None, None))
+        edges = np.flatnonzero(np.diff(bucket[order])) + 1
+        for own in np.split(order, edges):
+            asked = begin[own] >= 0
+            rows.append((int(bucket[own[0]]), name, _packed(found[own], "<u8"), short(np.diff(begin[own[asked]], prepend=0)), None, None))
         yield pa.RecordBatch.from_pylist([dict(zip(ASKED.names, row)) for row in rows], ASKED)
 
 
@@ -140,6 +140,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     return answered.groupBy("slice").applyInArrow(intervals, "text_key binary, removed binary").dropDuplicates(["text_key"])
 
 
+@tidy
 def _cut(batches: Iterator[pa.RecordBatch], rejoin: bool) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", 4 << 20):
         kept, counts, gone = [], [], []

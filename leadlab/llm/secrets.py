@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlab.llm.tasks import tidy
 from leadlab.llm.words import slices, text_bytes
 
 #: Strings that are followed at once while a rule is read; beyond it the sequences so far are asked for.
@@ -149,6 +150,7 @@ def candidates(asked: tuple | bytes, index: dict[int, np.ndarray]) -> np.ndarray
     return found
 
 
+@tidy
 def _scan(batches: Iterator[pa.RecordBatch], rules: tuple[Rule, ...]) -> Iterator[pa.RecordBatch]:
     asked, table = _wanted(rules)
     for batch in slices(batches, "text", 8 << 20):

@@ -29,6 +29,7 @@ from tiktoken import Encoding
 from leadlab.llm.bpe import byte_letters
 from leadlab.llm.numbers import long, short
 from leadlab.llm.tokens import tokenizer_file
+from leadlab.llm.tasks import tidy
 from leadlab.llm.words import slices
 from leadlab.session import written
 
@@ -152,6 +153,7 @@ def links(one: Tokens, other: Tokens, width: int) -> tuple[np.ndarray, np.ndarra
     return text[new], pair[new], np.add.reduceat(count, new) if len(new) else count
 
 
+@tidy
 def _align(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) -> Iterator[pa.RecordBatch]:
     sides = _tokenizers(definition, model)
     width, seen = len(sides[1].bytes), 0
