@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlab.plans import audit, dataset, delivered, estimates, incremental, insights, leads, reports, visitors
+from leadlab.plans import advice, audit, dataset, delivered, estimates, incremental, insights, leads, reports, visitors
 from leadlab.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -14,9 +14,10 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Job name to function of (spark, data_dir)."""
-    modules = (audit, leads, delivered, reports, insights, visitors, estimates, dataset, incremental, ingest)
+    modules = (advice, audit, leads, delivered, reports, insights, visitors, estimates, dataset, incremental, ingest)
     names = {
-        audit: ["extract_form_leads", "search_audit_payloads", "payload_contains_any", "audit_rows_in_state_window",
+        advice: ["nearest_campaign_ids", "campaign_rate_periods", "cost_per_lead_interval"],
+        audit: ["extract_form_leads", "search_audit_payloads", "indexed_payload_search", "payload_contains_any", "audit_rows_in_state_window",
                 "audit_rows_of_recent_states", "filter_form_id", "drop_denied_audit_columns", "orphan_audit_rows",
                 "repeated_submissions", "payload_error_quarantine", "form_field_inventory", "pii_leak_scan"],
         leads: ["decode_payload_envelope", "unpack_form_fields", "drop_denied_form_fields", "join_back_payload",
@@ -31,7 +32,7 @@ def all_jobs() -> dict[str, Job]:
                   "unmatched_campaigns", "campaign_id_collisions", "campaign_daily_leads", "visitor_repeat_leads",
                   "lead_source_mix", "campaign_cost_by_start_month", "conflicting_lead_records"],
         insights: ["year_cost_effectiveness", "lead_defect_scorecard", "campaign_launch_speed"],
-        visitors: ["visitor_identity_groups", "campaign_new_visitors", "reidentification_risk"],
+        visitors: ["visitor_identity_groups", "stable_visitor_codes", "campaign_new_visitors", "reidentification_risk"],
         estimates: ["cohort_rate_fit", "approx_distinct_visitors_by_campaign", "approx_top_campaigns",
                     "approx_form_field_cardinality"],
         dataset: ["build_assessment_dataset", "export_marketing_sales_csv", "export_campaigns_csv", "run_sql_file",
