@@ -1,4 +1,4 @@
-"""What to make of the campaign figures: meant ids, dated changes of pace, and how sure a cost per lead is."""
+"""What to make of the campaign figures: meant ids, dated changes of pace, how sure a cost per lead is, and credit for later leads."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlab.functions.text import strip_ws
+from leadlab import config
+from leadlab.functions.text import is_in, strip_ws
+from leadlab.operators.path_credit import path_steps, removal_effects
 from leadlab.operators.periods import steady_periods
 from leadlab.operators.resampling import resampled_bounds
 from leadlab.operators.typos import nearest
@@ -66,6 +68,28 @@ def cost_intervals(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     return costs.join(found, "utm_campaign_8").select("utm_campaign_8", "cost_per_lead", F.expr("amount_spent / nullif(most, 0)").alias("low"), F.expr("amount_spent / nullif(fewest, 0)").alias("high"))
 
 
+def path_credits(clean: DataFrame) -> DataFrame:
+    """(utm_campaign_8, leads, credit): all leads, shared out by how many would be lost without each campaign.
+
+    Leads without a time, visitor or real campaign don't count. Only how often one campaign follows another
+    reaches the driver, so what it holds grows with the square of the campaigns, not with the leads.
+    """
+    real = clean.where("createDate is not null and VisitorId is not null and utm_campaign_8 is not null").where(~is_in(F.col("utm_campaign_8"), config.JUNK_CAMPAIGNS))
+    counted = path_steps(real, "VisitorId", "createDate", ["audit_id"], "utm_campaign_8").toPandas()
+    names = np.array(sorted(set(counted["stop"])), dtype=object)
+    place = {name: i for i, name in enumerate(names)}
+    steps, leaves = np.zeros((len(names), len(names))), np.zeros(len(names))
+    for stop, following, n in counted.itertuples(index=False):
+        if following is None or following != following:
+            leaves[place[stop]] += n
+        else:
+            steps[place[stop], place[following]] += n
+    leads = steps.sum(1) + leaves
+    effects = removal_effects(steps, leaves)
+    rows = [(name, int(n), float(leads.sum() * e / effects.sum())) for name, n, e in zip(names, leads, effects)]
+    return clean.sparkSession.createDataFrame(rows, "utm_campaign_8 string, leads bigint, credit double")
+
+
 def nearest_campaign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which campaign of the spend table each unmatched campaign id was probably meant to be."""
     return suggested_ids(clean_sales_of(spark, data_dir), read_campaigns(spark, data_dir))
@@ -79,3 +103,8 @@ def campaign_rate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_per_lead_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's cost per lead and how far chance alone may move it."""
     return cost_intervals(clean_sales_of(spark, data_dir), read_campaigns(spark, data_dir))
+
+
+def campaign_path_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's credit for its own leads and for the later ones that its visitors bring."""
+    return path_credits(clean_sales_of(spark, data_dir))
