@@ -100,6 +100,13 @@ def test_embeddings_with_a_large_common_part(spark):
     assert {r.n_links for r in embedding_duplicates(narrow, 0.93).collect()} == {299}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [3.0, 0.0, 4.0], 0), (2, [3.1, 0.0, 4.0], 0), (3, [3.0, 0.0, 4.0], 1), (4, [-3.0, 0.0, -4.0], 0), (5, [2.0], 0), (6, [5.0], 0), (7, [-5.0], 0), (8, [1.0] * 5, 0), (9, [1.0] * 9, 0), (10, [1.0] * 9, 0)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), 0.93).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4), 5: (1, 5), 6: (1, 5), 7: (0, 7), 8: (0, 8), 9: (1, 9), 10: (1, 9)}
+    assert embedding_duplicates(spark.createDataFrame([], "vec_id bigint, embedding array<double>, label int")).count() == 0
+
+
 def test_main_text(spark):
     sentence = "This is a long made-up sentence of an article, with enough words in it to look like one."
     page = "<html><body><nav><a href=x>Home</a></nav>{}<footer>&copy; someone</footer></body></html>"
