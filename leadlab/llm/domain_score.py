@@ -92,10 +92,7 @@ KEPT = ["slice", "bucket", "ids", "words", "places", "first"]
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """For each slice's row of one bucket, how often its terms occur in both corpora; the slices' texts as they are.
-
-    The sums are 4-byte floats: exact up to 16 million, and beyond that to seven digits.
-    """
+    """For each slice's row of one bucket, how often its terms occur in both corpora; the slices' texts as they are."""
     asked = table.filter(pc.is_valid(table["terms"]))
     kept = table.filter(pc.is_null(table["terms"])).select(KEPT)
     terms = [np.cumsum(_unpacked(x, "<u8"), dtype=np.uint64) for x in asked["terms"].to_pylist()]
@@ -105,7 +102,7 @@ def _answer(table: pa.Table) -> pa.Table:
         different, place = np.unique(np.concatenate(terms), return_inverse=True)
         count = np.concatenate([_unpacked(x, "<u4") for x in asked["counts"].to_pylist()])
         ours = np.repeat([name is None for name in names], [len(x) for x in terms])
-        sums = [np.bincount(place[own], count[own], len(different)).astype("<f4") for own in (ours, ~ours)]
+        sums = [np.bincount(place[own], count[own], len(different)).astype("<u8") for own in (ours, ~ours)]
         parts = np.split(place, np.cumsum([len(x) for x in terms])[:-1])
         rows = [(name, *(_packed(total[part]) for total in sums)) for name, part in zip(names, parts) if name is not None]
     answers = pa.table({
@@ -128,7 +125,7 @@ def _score(table: pa.Table, totals: tuple[int, int], different: int) -> pa.Table
 
     def loss(corpus: str, total: int) -> np.ndarray:
         """Each bigram's loss in nats."""
-        count = np.concatenate([np.zeros(0), *(_unpacked(answers[corpus][at[k]].as_py(), "<f4") for k in sorted(at))])
+        count = np.concatenate([np.zeros(0), *(_unpacked(answers[corpus][at[k]].as_py(), "<u8") for k in sorted(at))])
         alone = (count[word] + 1) / (total + different + 1)
         return np.log(count[before] + SMOOTHING) - np.log(count[pair] + SMOOTHING * alone)
 
