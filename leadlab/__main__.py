@@ -1,8 +1,8 @@
 """Run one job and write its result: ``python -m leadlab JOB DATA_DIR OUT_DIR``.
 
 DATA_DIR holds the source tables as ``<name>.parquet``; the result goes to
-OUT_DIR as Parquet (or CSV with ``--format csv``, written so that every
-cell survives). Use ``--list`` to see the job names.
+OUT_DIR, which must not exist yet, as Parquet (or CSV with ``--format csv``,
+written so that every cell survives). Use ``--list`` to see the job names.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.format == "csv":
             csv_sink(result, args.out_dir)
         else:
-            result.write.mode("overwrite").parquet(args.out_dir)
+            result.write.parquet(args.out_dir)
     finally:
         if active is None:
             spark.stop()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlab.operators.privacy import dense_codes
-from leadlab.sources.versions import complete_versions
+from leadlab.sources.versions import complete_versions, free_version
 
 SCHEMA = "digest string, code bigint"
 
@@ -44,7 +44,7 @@ def add_codes(values: DataFrame, col: str, book: str, secret: str = "") -> bool:
     with dense_codes(new, "value", "code", start) as codes:
         if codes.isEmpty():
             return False
-        codes.select(_digest(F.col("value"), secret).alias("digest"), "code").write.mode("overwrite").parquet(f"{book}/load={(loads or [0])[-1] + 1}")
+        codes.select(_digest(F.col("value"), secret).alias("digest"), "code").write.parquet(f"{book}/load={free_version(spark, book, prefix='load')}")
     return True
 
 

@@ -231,7 +231,7 @@ def repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_error_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the audit rows whose payload cannot be decoded, with the reason, and return them."""
     out = out_dir or scratch_path(spark, "payload_quarantine")
-    payload_errors(read_audit(spark, data_dir)).write.mode("overwrite").parquet(out)
+    payload_errors(read_audit(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 

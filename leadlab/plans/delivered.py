@@ -35,14 +35,15 @@ def expand_leads(sales: DataFrame) -> DataFrame:
                          {"VisitorId": "VisitorId", "storageId": "packed_storageId"}, bad_col="_not_object")
 
 
-def split_packed(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(rows whose data1 is a JSON object, the rest)``, values untouched."""
-    flagged = sales.withColumn(
-        "_not_object",
-        F.expr(f"{one_object('data1')} IS NULL"))
-    good = flagged.where(~F.col("_not_object")).drop("_not_object")
-    bad = flagged.where(F.col("_not_object")).drop("_not_object")
-    return good, bad
+def split_packed(sales: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(rows whose data1 is a JSON object, the rest)``, values untouched.
+
+    Each row is checked once and written to ``path``, into a folder for each of the two.
+    """
+    flagged = sales.withColumn("quarantined", F.expr(f"{one_object('data1')} IS NULL"))
+    flagged.write.partitionBy("quarantined").parquet(path)
+    loaded = sales.sparkSession.read.schema(flagged.schema).parquet(path)
+    return loaded.where("not quarantined").drop("quarantined"), loaded.where("quarantined").drop("quarantined")
 
 
 def clean_leads(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,12 +92,10 @@ def clean_sales_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_delivered_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The delivered lead file under its declared schema, rows with a JSON-object data1 only.
 
-    The other rows are written to a quarantine folder (by default below the
-    shared folder). Values are returned exactly as stored.
+    All are written to ``out_dir`` (by default a new folder below the shared folder), the
+    other rows into a quarantine of their own. Values are returned exactly as stored.
     """
-    good, bad = split_packed(read_marketing_sales(spark, data_dir))
-    bad.write.mode("overwrite").parquet(out_dir or scratch_path(spark, "delivered_quarantine"))
-    return good
+    return split_packed(read_marketing_sales(spark, data_dir), out_dir or scratch_path(spark, "delivered_leads"))[0]
 
 
 def expand_packed_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +143,8 @@ def clean_marketing_sales(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write the clean delivered lead table and its quarantine; return the clean table."""
     out = out_dir or scratch_path(spark, "clean_sales")
     clean, quarantine = clean_leads(read_marketing_sales(spark, data_dir))
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{out}/leads")
+    quarantine.write.parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/leads")
     return spark.read.parquet(f"{out}/leads")
 
 

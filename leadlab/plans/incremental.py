@@ -1,8 +1,8 @@
 """Loads into folder tables: keyed merges, all-or-nothing loads and resumable extracts.
 
-All keep their target as numbered sub-folders written with ``overwrite``
-and a commit marker written last, so a run that stops half-way leaves
-nothing a reader sees, and running it again redoes exactly the missing part.
+All keep their target as numbered sub-folders and write a commit marker last,
+so a run that stops half-way leaves nothing a reader sees, and the next run
+writes exactly the missing part under a number of its own.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from leadlab.plans.leads import LEAD_SCHEMA, decoded_extract, write_lead_table
 from leadlab.session import scratch_path
 from leadlab.sources.buckets import merge_buckets, read_buckets
 from leadlab.sources.tables import read_audit, read_state
-from leadlab.sources.versions import complete_versions, current_version
+from leadlab.sources.versions import complete_versions, current_version, free_version
 
 EXTRACT_COLUMNS = ("audit_id", "state_id", "field2", "storageId", "createDate", "modifiedDate")
 
@@ -59,9 +59,9 @@ def load_leads_if_valid(audit: DataFrame, state: DataFrame, target: str) -> Data
     found = decoded_extract(audit, state).agg(
         F.count(F.lit(1)).alias("extracted"), F.count("payload_error").alias("bad"), F.min(bad).alias("first")).first()
     if not found.bad:
-        v = (current_version(spark, f"{target}/loaded") or 0) + 1
-        write_lead_table(audit, state, f"{target}/versions/{v}", quarantine=False)
-        spark.range(0).write.mode("overwrite").parquet(f"{target}/loaded/v={v}")
+        v = free_version(spark, f"{target}/versions", f"{target}/loaded")
+        write_lead_table(audit, state, f"{target}/versions/v={v}", quarantine=False)
+        spark.range(0).write.parquet(f"{target}/loaded/v={v}")
     first = found.first or (None, None)
     row = (found.extracted, found.bad, first[0], first[1], 0 if found.bad else found.extracted)
     return spark.createDataFrame([row], "extracted bigint, bad bigint, first_bad_audit_id bigint, first_bad_reason string, loaded bigint")
@@ -70,7 +70,7 @@ def load_leads_if_valid(audit: DataFrame, state: DataFrame, target: str) -> Data
 def read_lead_target(spark: SparkSession, target: str) -> DataFrame | None:
     """The lead table that ``load_leads_if_valid`` loaded last, or None."""
     v = current_version(spark, f"{target}/loaded")
-    return None if v is None else spark.read.schema(LEAD_SCHEMA).parquet(f"{target}/versions/{v}/leads")
+    return None if v is None else spark.read.schema(LEAD_SCHEMA).parquet(f"{target}/versions/v={v}/leads")
 
 
 def strict_lead_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def load_new_rows(spark: SparkSession, audit: DataFrame, state: DataFrame, targe
     Rows arrive in ``audit_id`` order, so the committed high-water mark of
     ``audit_id`` separates loaded rows from new ones, late ``createDate``
     values included. The run first fixes its upper bound, then writes
-    ``data/run=<n>`` (replacing a half-written attempt), then commits the new
+    ``data/run=<n>`` under a free number, then commits the new
     mark. Without ``commit`` the marker is not written, which is what a stop
     between the two writes leaves behind. Returns None when nothing arrived.
     """
@@ -112,13 +112,11 @@ def load_new_rows(spark: SparkSession, audit: DataFrame, state: DataFrame, targe
     if upper is None:
         return None
     bounded = fresh.where(F.col("audit_id") <= F.lit(upper))
-    runs = committed_runs(spark, target)
-    run = (runs[-1] if runs else 0) + 1
+    run = free_version(spark, f"{target}/data", f"{target}/_progress", prefix="run")
     rows = extract_leads(bounded, state, form_id, since).select(*EXTRACT_COLUMNS)
-    rows.write.mode("overwrite").parquet(f"{target}/data/run={run}")
+    rows.write.parquet(f"{target}/data/run={run}")
     if commit:
-        spark.createDataFrame([(run, upper)], "run bigint, max_audit_id bigint").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{target}/_progress/run={run}")
+        spark.createDataFrame([(run, upper)], "run bigint, max_audit_id bigint").coalesce(1).write.parquet(f"{target}/_progress/run={run}")
     return run
 
 

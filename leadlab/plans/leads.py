@@ -85,12 +85,12 @@ def write_lead_table(audit: DataFrame, state: DataFrame, out_dir: str, form_id:
     with persisted(compact.select("audit_id", "payload_error", "_email")) as rows:
         if quarantine:
             rows.where(F.col("payload_error").isNotNull()).select(
-                "audit_id", F.col("payload_error").alias("reason")).write.mode("overwrite").parquet(
+                "audit_id", F.col("payload_error").alias("reason")).write.parquet(
                 f"{out_dir}/quarantine")
         valid = compact.where(F.col("payload_error").isNull()).drop("payload_error")
         addresses = rows.where(F.col("payload_error").isNull())
         with pseudonymized(valid, "_email", "VisitorId", values=addresses) as leads:
-            leads.select(*LEAD_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/leads")
+            leads.select(*LEAD_COLUMNS).write.parquet(f"{out_dir}/leads")
 
 
 def campaign_rollup_of(leads: DataFrame, cutoff: str = config.COHORT_CUTOFF,
@@ -226,7 +226,7 @@ def campaign_spending(spark: SparkSession, data_dir: str, seed: int = config.DEF
     """Write and return the synthetic campaign spend table (id, start date, spend)."""
     out = out_dir or scratch_path(spark, "campaigns")
     spend = spend_of(campaign_rollup_of(campaign_leads(spark, data_dir)), seed)
-    spend.select("utm_campaign_8", "start_date", "amount_spent").write.mode("overwrite").parquet(out)
+    spend.select("utm_campaign_8", "start_date", "amount_spent").write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -3,8 +3,8 @@
 Rows are dealt out to a fixed number of buckets by their key's hash. Each merge
 writes the buckets that change into a folder of its own, and last a manifest that
 says in which folder each bucket's rows are now. Readers follow the newest complete
-manifest, so they see all of a merge or nothing, and a merge that stops half-way is
-done again over its own leftovers. One merge at a time may run on a table.
+manifest, so they see all of a merge or nothing, and what a merge that stops half-way
+has written is never read. One merge at a time may run on a table.
 
 Folders that no manifest needs any more stay; remove them by the storage's own rules
 once no reader uses an old manifest.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlab.session import written
-from leadlab.sources.versions import current_version
+from leadlab.sources.versions import current_version, free_version
 
 
 @dataclass(frozen=True)
@@ -88,14 +88,14 @@ def merge_buckets(spark: SparkSession, target: str, batch: DataFrame, key: str,
         touched = [r[0] for r in fresh.select("_bucket").distinct().collect()]
     if not touched and now.version:
         return now
-    version = now.version + 1
+    version = free_version(spark, f"{target}/data", f"{target}/manifest")
     if touched:
         rows = fresh
         if set(touched) & set(now.places):
             rest = read_buckets(spark, target, touched).join(fresh.select(key), key, "left_anti").select(*now.schema.names, bucket)
             rows = fresh.unionByName(rest)
         # Keys are unique here, so the buckets are even; one task writes each.
-        rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(f"{target}/data/v={version}")
+        rows.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{target}/data/v={version}")
     places = now.places | dict.fromkeys(touched, version)
-    spark.createDataFrame([(now.buckets, now.schema.json(), places)], "buckets int, schema string, places map<int,int>").coalesce(1).write.mode("overwrite").parquet(f"{target}/manifest/v={version}")
+    spark.createDataFrame([(now.buckets, now.schema.json(), places)], "buckets int, schema string, places map<int,int>").coalesce(1).write.parquet(f"{target}/manifest/v={version}")
     return Manifest(version, now.buckets, now.schema, places)

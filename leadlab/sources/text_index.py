@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlab.sources.versions import complete_versions
+from leadlab.sources.versions import complete_versions, free_version
 
 FILES, POSTINGS = "file string", "piece string, file string"
 
@@ -42,11 +42,11 @@ def update_index(spark: SparkSession, path: str, schema: str | StructType, colum
     """
     new = sorted(_listed(spark, path) - {r.file for r in _read(spark, index, "files", FILES).collect()})
     if new:
-        run = (complete_versions(spark, f"{index}/files", "run") or [0])[-1] + 1
+        run = free_version(spark, f"{index}/postings", f"{index}/files", prefix="run")
         texts = spark.read.schema(schema).parquet(*map(unquote, new)).select(column, F.input_file_name().alias("file"))
         postings = texts.select(F.explode(_pieces(F.col(column))).alias("piece"), "file").distinct()
-        postings.repartitionByRange("piece", "file").sortWithinPartitions("piece").write.mode("overwrite").parquet(f"{index}/postings/run={run}")
-        spark.createDataFrame([(f,) for f in new], FILES).write.mode("overwrite").parquet(f"{index}/files/run={run}")
+        postings.repartitionByRange("piece", "file").sortWithinPartitions("piece").write.parquet(f"{index}/postings/run={run}")
+        spark.createDataFrame([(f,) for f in new], FILES).write.parquet(f"{index}/files/run={run}")
     return len(new)
 
 

@@ -2,15 +2,14 @@
 
 The audit log is read as a stream of Parquet files; the process-instance
 table is a static table joined to every micro-batch. Sinks are folder
-tables written per micro-batch with ``overwrite`` into ``batch_id=<n>``:
-a batch that Spark replays after a failure rewrites the same folder with the
-same rows, and the checkpoint makes a restart continue after the last
-committed batch. Together that gives exactly-once output.
+tables with a folder for each micro-batch. Of a batch that Spark replays after
+a failure only one complete attempt counts, and the checkpoint makes a restart
+continue after the last committed batch. Together that gives exactly-once output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlab import config
@@ -18,6 +17,7 @@ from leadlab.functions.payload import decode_envelope, kept_fields, value_of
 from leadlab.plans.audit import extract_leads
 from leadlab.session import scratch_path
 from leadlab.sources.tables import PROCESS_AUDIT_SCHEMA, read_state
+from leadlab.sources.versions import read_batches, write_batch
 
 LEAD_STREAM_COLUMNS = ("audit_id", "state_id", "storageId", "createDate", "utm_campaign_8", "fields")
 
@@ -50,10 +50,9 @@ def _batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            privacy_clean(batch).write.mode("overwrite").parquet(f"{sink}/leads/batch_id={batch_id}")
-            batch.where(F.col("payload_error").isNotNull()).select(
-                "audit_id", F.col("payload_error").alias("reason")
-            ).write.mode("overwrite").parquet(f"{sink}/quarantine/batch_id={batch_id}")
+            write_batch(privacy_clean(batch), f"{sink}/leads", batch_id)
+            bad = batch.where(F.col("payload_error").isNotNull())
+            write_batch(bad.select("audit_id", F.col("payload_error").alias("reason")), f"{sink}/quarantine", batch_id)
         finally:
             batch.unpersist()
     return write
@@ -73,12 +72,6 @@ def start_lead_ingest(spark: SparkSession, source_dir: str, state: DataFrame, si
     return writer.start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -96,10 +89,8 @@ def table_stream_source(spark: SparkSession, data_dir: str, name: str = "process
 def read_lead_sink(spark: SparkSession, sink: str) -> DataFrame:
     """Everything the lead ingest has written (an empty table before its first batch)."""
     schema = ("audit_id bigint, state_id bigint, storageId bigint, createDate timestamp_ntz, "
-              "utm_campaign_8 string, fields map<string,string>, batch_id bigint")
-    if not _exists(spark, f"{sink}/leads"):
-        return spark.createDataFrame([], schema).select(*LEAD_STREAM_COLUMNS)
-    return spark.read.schema(schema).parquet(f"{sink}/leads").select(*LEAD_STREAM_COLUMNS)
+              "utm_campaign_8 string, fields map<string,string>")
+    return read_batches(spark, f"{sink}/leads", schema).select(*LEAD_STREAM_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -129,7 +120,7 @@ def start_daily_counts(spark: SparkSession, source_dir: str, state: DataFrame, s
                                                     state))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_batch(batch, sink, batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -139,12 +130,8 @@ def start_daily_counts(spark: SparkSession, source_dir: str, state: DataFrame, s
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The latest count of every (day, campaign) written by the running counts."""
-    schema = "day date, utm_campaign_8 string, leads bigint, batch_id bigint"
-    if not _exists(spark, sink):
-        return spark.createDataFrame([], schema).select("day", "utm_campaign_8", "leads")
-    rows = spark.read.schema(schema).parquet(sink)
-    w = Window.partitionBy("day", "utm_campaign_8").orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("day", "utm_campaign_8", "leads")
+    rows = read_batches(spark, sink, "day date, utm_campaign_8 string, leads bigint")
+    return rows.groupBy("day", "utm_campaign_8").agg(F.max_by("leads", "batch_id").alias("leads"))
 
 
 # ---------------------------------------------------------------------------

@@ -1,7 +1,7 @@
 """Visitors' form submissions, grouped into enquiries while audit rows stream in.
 
 Each micro-batch appends its submissions to a log, without addresses, in a folder
-of its own that a replay overwrites. Sessions are read from the log, so a late
+of its own; a replay adds nothing. Sessions are read from the log, so a late
 row extends or unites them however late it is, and neither the order of arrival
 nor the division into batches matters. Nothing is kept in the stream's own state.
 """
@@ -17,6 +17,7 @@ from leadlab.functions.payload import valid_payloads, value_of
 from leadlab.functions.text import blank_to_null, strip_ws
 from leadlab.operators.sessions import with_session_start
 from leadlab.session import scratch_path
+from leadlab.sources.versions import read_batches, write_batch
 from leadlab.streaming.ingest import audit_stream, table_stream_source
 
 LOG_SCHEMA = "visitor string, audit_id bigint, createDate timestamp_ntz, storageId bigint, field2 string"
@@ -37,7 +38,7 @@ def start_submission_log(spark: SparkSession, source_dir: str, log: str, checkpo
                          max_files_per_trigger: int | None = None, available_now: bool = True, secret: str = "") -> StreamingQuery:
     """Start to log the submissions of a folder of audit files; with ``available_now`` stop once caught up."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        write_batch(batch, log, batch_id)
 
     rows = submissions(audit_stream(spark, source_dir, glob, max_files_per_trigger), secret)
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -61,4 +62,4 @@ def stream_visitor_sessions(spark: SparkSession, data_dir: str, out_dir: str | N
     out = out_dir or scratch_path(spark, "visitor_sessions")
     source, glob = table_stream_source(spark, data_dir)
     start_submission_log(spark, source, f"{out}/log", f"{out}/checkpoint", glob=glob).awaitTermination()
-    return sessions(spark.read.schema(LOG_SCHEMA).parquet(f"{out}/log"))
+    return sessions(read_batches(spark, f"{out}/log", LOG_SCHEMA))

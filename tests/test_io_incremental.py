@@ -6,6 +6,8 @@ import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from leadlab.plans.incremental import load_new_rows, loaded_rows, merge_latest, read_target
@@ -24,7 +26,8 @@ def test_csv_keeps_cells(spark, tmp_path):
     df = spark.createDataFrame(rows, "id long, c string, d string")
     out = str(tmp_path / "out")
     csv_sink(df, out)
-    csv_sink(df, out)
+    with pytest.raises(AnalysisException):
+        csv_sink(df.limit(0), out)
     back = sorted(tuple(r) for r in csv_source(spark, out, text_schema(["id", "c", "d"])).collect())
     assert back == [("1", "CMP 1 ", ' {"a": "x, \\"y\\""}\nnext '), ("2", None, None), ("3", None, "Goé 玲")]
 
@@ -158,3 +161,29 @@ def test_release_scratch_removes_only_what_jobs_made(spark, sf0001, tmp_path):
     assert build_lead_table(spark, sf0001).count() > 0
     assert release_scratch(spark) >= 2
     assert not P(path.replace("file:", "")).exists() and keep.exists()
+
+
+def test_existing_output_folders_are_never_replaced(spark, sf0001, tmp_path):
+    from leadlab.__main__ import main
+
+    precious = tmp_path / "mine" / "notes.txt"
+    precious.parent.mkdir()
+    precious.write_text("keep me")
+    for form in ("parquet", "csv"):
+        with pytest.raises(AnalysisException):
+            main(["campaign_lead_counts", sf0001, str(precious.parent), "--format", form])
+    assert precious.read_text() == "keep me"
+
+
+def test_a_replayed_batch_counts_once_and_a_partial_one_never(spark, tmp_path):
+    from leadlab.sources.versions import read_batches, write_batch
+
+    sink, rows = str(tmp_path / "sink"), spark.range(3)
+    assert read_batches(spark, sink, "id bigint").count() == 0
+    rows.write.parquet(f"{sink}/batch_id=0/attempt=1")
+    (tmp_path / "sink/batch_id=0/attempt=1/_SUCCESS").unlink()
+    for batch_id in (0, 1, 0, 1):
+        write_batch(rows, sink, batch_id)
+    found = read_batches(spark, sink, "id bigint")
+    assert found.columns == ["id", "batch_id"]
+    assert sorted(map(tuple, found.collect())) == [(i, b) for i in range(3) for b in range(2)]

@@ -104,7 +104,7 @@ def test_field_helpers_by_name_match_column_forms(spark):
     assert r.k == {"b\\s": "2", "c": "3"} and r.v == "2" and r.m == r.m2 == {"o'k": "1", "b\\s": "2"}
 
 
-def test_only_exactly_one_json_object_counts(spark):
+def test_only_exactly_one_json_object_counts(spark, tmp_path):
     from leadlab.functions.payload import decode_envelope, one_object
     from leadlab.operators.packing import expand_packed
     from leadlab.plans.delivered import split_packed
@@ -114,7 +114,8 @@ def test_only_exactly_one_json_object_counts(spark):
     good = ['{"a": 1}', ' {"a": null} ', "{}"]
     df = spark.createDataFrame([(x,) for x in bad + good], "data1 string")
     assert sorted(r.data1 for r in df.where(f"{one_object('data1')} IS NOT NULL").collect()) == sorted(good)
-    assert sorted(r.data1 for r in split_packed(df)[0].collect()) == sorted(good)
+    whole, rest = split_packed(df, str(tmp_path / "loaded"))
+    assert sorted(r.data1 for r in whole.collect()) == sorted(good) and rest.count() == len(bad)
     assert expand_packed(df, "data1", ["a"], bad_col="bad").where("bad").count() == len(bad)
     assert decode_envelope(df).where("payload_error IN ('bad_json', 'null')").count() == len(bad)
     inner = ['{"step1": []} x', "{'step1': []}", '{"step1": []}']
