@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadlab import config
 from leadlab.functions.payload import decode_envelope, kept_fields, value_of
 from leadlab.plans.audit import extract_leads
-from leadlab.session import scratch_path
+from leadlab.session import persisted, scratch_path
 from leadlab.sources.tables import PROCESS_AUDIT_SCHEMA, read_state
 from leadlab.sources.versions import read_batches, write_batch
 
@@ -38,23 +38,23 @@ def decoded_lead_stream(stream: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def privacy_clean(decoded: DataFrame) -> DataFrame:
-    """Valid decoded rows as leads without denied fields or the address."""
-    valid = decoded.where(F.col("payload_error").isNull())
+    """Decoded rows as leads without denied fields or the address; invalid ones with their ``payload_error`` and null fields."""
     kept = kept_fields("step1", list(config.FORM_DENY) + [config.CAMPAIGN_FIELD])
-    return valid.select("audit_id", "state_id", "storageId", "createDate",
-                        value_of("step1", config.CAMPAIGN_FIELD).alias("utm_campaign_8"),
-                        kept.alias("fields"))
+    return decoded.select("audit_id", "state_id", "storageId", "createDate",
+                          value_of("step1", config.CAMPAIGN_FIELD).alias("utm_campaign_8"),
+                          kept.alias("fields"), "payload_error")
 
 
 def _batch_writer(sink: str):
+    """Write the leads and the quarantine of batches that ``privacy_clean`` made.
+
+    Both come from one decoding, so the batch is cached meanwhile, without its raw payloads.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(privacy_clean(batch), f"{sink}/leads", batch_id)
-            bad = batch.where(F.col("payload_error").isNotNull())
+        with persisted(batch) as rows:
+            write_batch(rows.where(F.col("payload_error").isNull()).select(*LEAD_STREAM_COLUMNS), f"{sink}/leads", batch_id)
+            bad = rows.where(F.col("payload_error").isNotNull())
             write_batch(bad.select("audit_id", F.col("payload_error").alias("reason")), f"{sink}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
     return write
 
 
@@ -67,7 +67,7 @@ def start_lead_ingest(spark: SparkSession, source_dir: str, state: DataFrame, si
     otherwise it keeps running and picks up new files as they land.
     """
     decoded = decoded_lead_stream(audit_stream(spark, source_dir, glob, max_files_per_trigger), state)
-    writer = decoded.writeStream.foreachBatch(_batch_writer(sink)).option("checkpointLocation", checkpoint)
+    writer = privacy_clean(decoded).writeStream.foreachBatch(_batch_writer(sink)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -11,12 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from leadlab.plans.incremental import load_new_rows, loaded_rows, merge_latest, read_target
+from leadlab.plans.leads import decoded_extract
 from leadlab.sources.csv import csv_sink, csv_source, plain_decimal, text_schema
 from leadlab.sources.jdbc import jdbc_options
 from leadlab.sources.sqlfile import sql_file_query
 from leadlab.sources.tables import read_audit, read_state
+from leadlab.sources.versions import read_batches
 from leadlab.streaming.ingest import (
-    read_daily_counts, read_lead_sink, start_daily_counts, start_lead_ingest,
+    read_daily_counts, read_lead_sink, start_daily_counts, start_lead_ingest, table_stream_source,
 )
 
 
@@ -113,6 +115,17 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, sf0001, tmp_pa
     assert not any("emailAddress" in r.fields or "firstName" in r.fields for r in rows.collect())
 
 
+def test_stream_ingest_caches_no_raw_payloads(spark, sf0001, tmp_path, monkeypatch):
+    cached, persist = [], type(spark.range(0)).persist
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    source, glob = table_stream_source(spark, sf0001)
+    start_lead_ingest(spark, source, read_state(spark, sf0001), str(tmp_path / "sink"), str(tmp_path / "ckpt"), glob=glob).awaitTermination()
+    assert cached and not any({"data1", "step1"} & set(columns) for columns in cached)
+    bad = read_batches(spark, str(tmp_path / "sink" / "quarantine"), "audit_id bigint, reason string")
+    expected = decoded_extract(read_audit(spark, sf0001), read_state(spark, sf0001)).where("payload_error is not null")
+    assert sorted((r.audit_id, r.reason) for r in bad.collect()) == sorted((r.audit_id, r.payload_error) for r in expected.collect())
+
+
 def test_stream_daily_counts_restart_without_double_counting(spark, sf0001, tmp_path):
     staged = tmp_path / "staged"
     staged.mkdir()
