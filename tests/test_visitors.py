@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from leadlab.functions.payload import value_of
+from leadlab.plans.leads import decoded_extract, lead_values
 from leadlab.plans.visitors import KNOWN_FIELDS, new_visitors, people, singled_out
+from leadlab.sources.tables import read_audit, read_state
 
 
 def test_people_are_joined_through_chains(spark):
@@ -45,3 +48,13 @@ def test_singled_out_against_plain_counting(spark):
 def test_singled_out_without_leads(spark):
     found = singled_out(spark.createDataFrame([], "VisitorId bigint, " + ", ".join(f"{f} string" for f in KNOWN_FIELDS))).collect()
     assert len({r.fields for r in found}) == 127 and not any(r.combinations or r.singled_out for r in found)
+
+
+def test_lead_values_are_joined_after_decoding(spark, sf0001):
+    audit, state = read_audit(spark, sf0001), read_state(spark, sf0001)
+    values = lead_values(audit, state, ["firstName", "emailAddress"])
+    expected = decoded_extract(audit, state).where("payload_error is null").select(
+        "audit_id", value_of("step1", "firstName"), value_of("step1", "emailAddress"))
+    assert sorted(map(tuple, values.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Generate")
