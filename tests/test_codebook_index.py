@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from leadlab.operators.codebook import add_codes, read_codes, with_codes
-from leadlab.sources.text_index import files_with_any, update_index
+from leadlab.sources.text_index import _pieces, files_with_any, update_index
 
 
 def people(spark, *addresses):
@@ -37,6 +37,14 @@ def test_no_address_is_stored(spark, tmp_path):
         assert "x.org" not in str(pq.read_table(file).to_pylist())
 
 
+def test_pieces_of_many_texts_at_once_match_brute_force():
+    # Made-up texts, some too short for a piece.
+    texts = ["", "ab", "abcabc", "x", "a\0\0\0", "é玲😀z😀", "", "abd", "yz"]
+    pieces = _pieces(texts)
+    assert len(pieces) == len(set(pieces)) and set(pieces) == {t[i:i + 3] for t in texts for i in range(len(t) - 2)}
+    assert _pieces([]) == _pieces(["", "ab"]) == _pieces(["ab", "cd"]) == []
+
+
 def test_searches_open_only_files_that_can_match(spark, tmp_path):
     path, index, schema = str(tmp_path / "my table"), str(tmp_path / "index"), "id int, text string"
     rows = [(i, f"common text {i} {'Rare-CODE 7' if i == 33 else ''}") for i in range(60)] + [(99, None), (98, "ab")]
