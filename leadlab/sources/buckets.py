@@ -16,12 +16,12 @@ import json
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlab.session import written
-from leadlab.sources.versions import current_version, free_version
+from leadlab.sources.versions import current_version, free_version, numbered_children
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,13 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(best.alias("_best")).select("_best.*")
 
 
+def _written_with_buckets(rows: DataFrame, name: str) -> tuple[DataFrame, list[int]]:
+    """The rows, written once, and the buckets that they are in, noted while they are written."""
+    seen = Observation()
+    table = written(rows.observe(seen, F.collect_set("_bucket").alias("buckets")), name)
+    return table, seen.get["buckets"]
+
+
 def merge_buckets(spark: SparkSession, target: str, batch: DataFrame, key: str, order: Sequence[str], buckets: int = 64) -> Manifest:
     """Merge ``batch`` into the table in ``target``; return the manifest that holds afterwards.
 
@@ -80,22 +87,22 @@ def merge_buckets(spark: SparkSession, target: str, batch: DataFrame, key: str,
     elif set(batch.columns) != set(now.schema.names):
         raise ValueError(f"the batch must have the columns {now.schema.names}")
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(now.buckets)).cast("int").alias("_bucket")
-    fresh = written(latest_per_key(batch.select(*now.schema.names), key, order).select("*", bucket), "batch")
-    touched = [r[0] for r in fresh.select("_bucket").distinct().collect()]
-    if now.places and touched:
-        old = read_buckets(spark, target, touched).select(F.col(key).alias("_key"), F.struct(*order).alias("_order"))
-        fresh = written(fresh.join(old, fresh[key] == old["_key"], "left").where(F.col("_order").isNull() | (F.struct(*order) > F.col("_order"))).drop("_key", "_order"), "news")
-        touched = [r[0] for r in fresh.select("_bucket").distinct().collect()]
-    if not touched and now.version:
-        return now
-    version = free_version(spark, f"{target}/data", f"{target}/manifest")
-    if touched:
-        rows = fresh
+    rows = latest_per_key(batch.select(*now.schema.names), key, order).select("*", bucket)
+    if now.version:
+        rows, touched = _written_with_buckets(rows, "batch")
+        if now.places and touched:
+            old = read_buckets(spark, target, touched).select(F.col(key).alias("_key"), F.struct(*order).alias("_order"))
+            news = rows.join(old, rows[key] == old["_key"], "left").where(F.col("_order").isNull() | (F.struct(*order) > F.col("_order"))).drop("_key", "_order")
+            rows, touched = _written_with_buckets(news, "news")
+        if not touched:
+            return now
         if set(touched) & set(now.places):
-            rest = read_buckets(spark, target, touched).join(fresh.select(key), key, "left_anti").select(*now.schema.names, bucket)
-            rows = fresh.unionByName(rest)
-        # Keys are unique here, so the buckets are even; one task writes each.
-        rows.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{target}/data/v={version}")
+            rest = read_buckets(spark, target, touched).join(rows.select(key), key, "left_anti").select(*now.schema.names, bucket)
+            rows = rows.unionByName(rest)
+    version = free_version(spark, f"{target}/data", f"{target}/manifest")
+    # Keys are unique here, so the buckets are even; one task writes each.
+    rows.repartition("_bucket").write.partitionBy("_bucket").parquet(f"{target}/data/v={version}")
+    touched = numbered_children(spark, f"{target}/data/v={version}", "_bucket")
     places = now.places | dict.fromkeys(touched, version)
     spark.createDataFrame([(now.buckets, now.schema.json(), places)], "buckets int, schema string, places map<int,int>").coalesce(1).write.parquet(f"{target}/manifest/v={version}")
     return Manifest(version, now.buckets, now.schema, places)

@@ -7,13 +7,15 @@ from pathlib import Path
 
 import pytest
 
+from leadlab.session import written
+from leadlab.sources import buckets
 from leadlab.sources.buckets import manifest, merge_buckets, read_buckets
 
 SCHEMA = "id long, at string, value string"
 
 
-def merge(spark, target, rows, buckets=8):
-    return merge_buckets(spark, target, spark.createDataFrame(rows, SCHEMA), "id", ["at"], buckets)
+def merge(spark, target, rows, count=8):
+    return merge_buckets(spark, target, spark.createDataFrame(rows, SCHEMA), "id", ["at"], count)
 
 
 def rows_of(spark, target):
@@ -40,7 +42,7 @@ def test_batches_in_any_order_give_the_latest_rows(spark, tmp_path):
     for order in (rows, rows[::-1]):
         target = str(tmp_path / str(order[0]))
         for k in (0, 50, 100, 50):
-            merge(spark, target, order[k : k + 50], buckets=3)
+            merge(spark, target, order[k : k + 50], count=3)
         assert rows_of(spark, target) == want
 
 
@@ -62,3 +64,15 @@ def test_empty_tables_and_other_columns(spark, tmp_path):
     swapped = spark.createDataFrame([("v", 3, "1")], "value string, id long, at string")
     merge_buckets(spark, target, swapped, "id", ["at"])
     assert rows_of(spark, target) == [(3, "1", "v")]
+
+
+def test_only_what_is_compared_is_staged(spark, tmp_path, monkeypatch):
+    staged = []
+    monkeypatch.setattr(buckets, "written", lambda table, name: staged.append(name) or written(table, name))
+    target = str(tmp_path / "table")
+    first = merge(spark, target, [(1, None, "a"), (1, "1", "b"), (2, None, None), (None, "9", "no key")])
+    assert staged == [] and first.version == 1
+    assert rows_of(spark, target) == [(1, "1", "b"), (2, None, None)]
+    merge(spark, target, [(2, "1", "c"), (2, "1", "c"), (3, None, None), (None, None, None)])
+    assert staged == ["batch", "news"]
+    assert rows_of(spark, target) == [(1, "1", "b"), (2, "1", "c"), (3, None, None)]
