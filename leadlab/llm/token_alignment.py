@@ -31,7 +31,7 @@ from leadlab.llm.numbers import long, short
 from leadlab.llm.tokens import tokenizer_file
 from leadlab.llm.tasks import tidy
 from leadlab.llm.words import slices
-from leadlab.session import written
+from leadlab.session import written, written_in_buckets
 
 #: Text whose pairs are counted together before they leave a task, and text whose tokens are in memory at once.
 SLICE_TEXT, TEXT_AT_ONCE = 16 << 20, 1 << 20
@@ -242,7 +242,10 @@ def with_support(table: DataFrame, width: int) -> DataFrame:
 def document_token_alignment(spark, data_dir: str, folder: str | None = None) -> DataFrame:
     """How each document's tokens correspond between a byte-level and a sentencepiece tokenizer, and how well the corpus supports it."""
     definition, model = tokenizer_file("byte_bpe_50k.json", folder).decode(), tokenizer_file("piece_bpe_32k.model", folder)
-    table = aligned(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), definition, model)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    table = aligned(docs, definition, model)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    table = written(table.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "slice", "pairs", "times"), "aligned")
+    table = table.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "slice", "pairs", "times")
+    # with_support groups by slice; the links, most of the table, then stay where they are. A partition makes a few slices.
+    table = written_in_buckets(table, "aligned", "slice", 4 * docs.rdd.getNumPartitions())
     return with_support(table, len(Pieces(model).bytes)).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
