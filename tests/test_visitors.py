@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 from leadlab.functions.payload import value_of
+from leadlab.plans import visitors
 from leadlab.plans.leads import decoded_extract, lead_values
 from leadlab.plans.visitors import KNOWN_FIELDS, new_visitors, people, singled_out
 from leadlab.sources.tables import read_audit, read_state
@@ -45,6 +46,22 @@ def test_singled_out_against_plain_counting(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_singled_out_leaves_later_fields_out_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(visitors, "COMBINATIONS_AT_ONCE", 20)
+    rows = [(i % 9 or None, *(str(i * k % (k + 2)) if i % (k + 3) else None for k in range(1, 8))) for i in range(60)] * 2
+    found = singled_out(spark.createDataFrame(rows, "VisitorId bigint, " + ", ".join(f"{f} string" for f in KNOWN_FIELDS)))
+    who: dict = {}
+    for person, *values in rows:
+        for n in range(1, 8) if person else ():
+            for chosen in combinations(range(7), n):
+                who.setdefault(chosen, {}).setdefault(tuple(values[i] for i in chosen), set()).add(person)
+    expected = {(",".join(KNOWN_FIELDS[i] for i in c), len(v), len(set().union(*(x for x in v.values() if len(x) == 1)))) for c, v in who.items()}
+    assert {tuple(r) for r in found.collect()} == expected
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert any("(first_two#" in line for line in shuffles)
+    assert not any("left_out#" in line and "utm_campaign_8#" in line for line in shuffles)
+
+
 def test_singled_out_without_leads(spark):
     found = singled_out(spark.createDataFrame([], "VisitorId bigint, " + ", ".join(f"{f} string" for f in KNOWN_FIELDS))).collect()
     assert len({r.fields for r in found}) == 127 and not any(r.combinations or r.singled_out for r in found)
